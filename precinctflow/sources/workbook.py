@@ -1,0 +1,71 @@
+"""Rows of the first sheet of an .xlsx workbook, read with the standard library.
+
+An .xlsx file is a zip of XML parts.  Cells may be sparse (absent cells are
+empty) and text cells usually point into a shared-string table.  Values are
+returned as text exactly as stored; numbers keep their stored form.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def _first_sheet(zf: zipfile.ZipFile) -> str:
+    book = ET.fromstring(zf.read("xl/workbook.xml"))
+    sheet = book.find("m:sheets/m:sheet", _NS)
+    rid = sheet.get(_REL)
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels:
+        if rel.get("Id") == rid:
+            target = rel.get("Target").lstrip("/")
+            return target if target.startswith("xl/") else f"xl/{target}"
+    raise ValueError("workbook has no first sheet")
+
+
+def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Yield the first sheet's rows as lists of text (None for empty cells)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in zf.namelist():
+            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in root.findall("m:si", _NS)]
+        with zf.open(_first_sheet(zf)) as fh:
+            for _, row in ET.iterparse(fh):
+                if row.tag != f"{{{_NS['m']}}}row":
+                    continue
+                cells: dict[int, str | None] = {}
+                for pos, cell in enumerate(row.findall("m:c", _NS)):
+                    ref = cell.get("r")
+                    idx = _column_index(ref) if ref else pos
+                    kind = cell.get("t")
+                    v = cell.find("m:v", _NS)
+                    if kind == "s" and v is not None:
+                        cells[idx] = shared[int(v.text)]
+                    elif kind == "inlineStr":
+                        cells[idx] = _text(cell)
+                    elif v is not None:
+                        cells[idx] = v.text
+                    else:
+                        cells[idx] = None
+                row.clear()
+                width = max(cells) + 1 if cells else 0
+                yield [cells.get(i) for i in range(width)]
