@@ -86,6 +86,11 @@ def silver_complaints(spark: SparkSession, base: str) -> DataFrame:
     return build_silver_complaints(read_raw(spark, base, COMPLAINTS), COMPLAINT_SEED)
 
 
+def _complaints_fixed(spark: SparkSession, base: str) -> DataFrame:
+    """Silver complaints for reports that never read the imputed demographic columns."""
+    return build_silver_complaints(read_raw(spark, base, COMPLAINTS), COMPLAINT_SEED, impute=False)
+
+
 def complaints_offense_conform(spark: SparkSession, base: str) -> DataFrame:
     """Usable complaints with offense labels conformed to the fifteen analysed categories."""
     return conform_offenses(read_raw(spark, base, COMPLAINTS)).select("cmplnt_num", "ofns_desc")
@@ -126,7 +131,8 @@ def explore_stops(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _weapons(spark: SparkSession, base: str) -> DataFrame:
-    return gold.weapons(force_enriched(spark, base))
+    force = gold.weapon_force_rows(gold_force_combined(spark, base))
+    return gold.weapons(gold.force_enriched(force, gold_precincts(spark, base)))
 
 
 # ---- gold links and their sizes -----------------------------------------------------------------
@@ -199,7 +205,7 @@ def precinct_year_activity(spark: SparkSession, base: str) -> DataFrame:
     """Yearly stops, shooting victims, force rows and complaints per precinct."""
     return gold.precinct_year_activity(
         silver_stops(spark, base), silver_shootings(spark, base),
-        gold_force_combined(spark, base), silver_complaints(spark, base),
+        gold_force_combined(spark, base), _complaints_fixed(spark, base),
     )
 
 
@@ -448,37 +454,37 @@ def stops_by_year(spark: SparkSession, base: str) -> DataFrame:
 
 def complaints_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Complaints per calendar month of the start date."""
-    return cr.by_month(silver_complaints(spark, base))
+    return cr.by_month(_complaints_fixed(spark, base))
 
 
 def complaints_by_weekday(spark: SparkSession, base: str) -> DataFrame:
     """Complaints per weekday of the start date."""
-    return cr.by_weekday(silver_complaints(spark, base))
+    return cr.by_weekday(_complaints_fixed(spark, base))
 
 
 def complaints_by_hour(spark: SparkSession, base: str) -> DataFrame:
     """Complaints per hour of the start time."""
-    return cr.by_hour(silver_complaints(spark, base))
+    return cr.by_hour(_complaints_fixed(spark, base))
 
 
 def complaints_by_borough(spark: SparkSession, base: str) -> DataFrame:
     """Complaints per borough after filling boroughs from precinct ranges."""
-    return cr.by_borough(silver_complaints(spark, base))
+    return cr.by_borough(_complaints_fixed(spark, base))
 
 
 def complaints_top_precincts(spark: SparkSession, base: str) -> DataFrame:
     """Per borough, the ten precincts with the most complaints."""
-    return cr.precincts(silver_complaints(spark, base), True)
+    return cr.precincts(_complaints_fixed(spark, base), True)
 
 
 def complaints_bottom_precincts(spark: SparkSession, base: str) -> DataFrame:
     """Per borough, the ten precincts with the fewest complaints."""
-    return cr.precincts(silver_complaints(spark, base), False)
+    return cr.precincts(_complaints_fixed(spark, base), False)
 
 
 def complaints_by_offense(spark: SparkSession, base: str) -> DataFrame:
     """Complaints per conformed offense, largest first."""
-    return cr.by_offense(silver_complaints(spark, base))
+    return cr.by_offense(_complaints_fixed(spark, base))
 
 
 def offense_by_suspect_age(spark: SparkSession, base: str) -> DataFrame:

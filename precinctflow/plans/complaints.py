@@ -51,12 +51,14 @@ def conform_offenses(raw: DataFrame) -> DataFrame:
     return renamed.where(F.col("ofns_desc").isin(OFFENSES_KEPT))
 
 
-def silver_complaints(raw: DataFrame, seed: int = 0, with_flags: bool = False) -> DataFrame:
+def silver_complaints(raw: DataFrame, seed: int = 0, with_flags: bool = False, impute: bool = True) -> DataFrame:
     """Cleaned complaints: conformed offenses, typed dates and precinct, boroughs filled, demographics imputed.
 
     Demographic values outside their domain become UNKNOWN and each UNKNOWN
     cell is replaced by a seeded draw from that column's known shares (see
     `impute_proportional`); `with_flags` adds `<column>_imputed` flags.
+    Reports that never read the demographic columns pass `impute=False` and
+    skip the extra pass that counts known values.
     """
     base = conform_offenses(raw)
     typed = base.select(
@@ -76,6 +78,8 @@ def silver_complaints(raw: DataFrame, seed: int = 0, with_flags: bool = False) -
         *[clamp_domain(c, dom, UNKNOWN).alias(c) for c, dom in DEMOGRAPHIC_DOMAINS.items()],
         *[F.col(k).alias(f"_key_{k}") for k in DRAW_KEYS],
     )
+    if not impute:
+        return typed.select(*SILVER_COMPLAINT_COLUMNS)
     keys = [f"_key_{k}" for k in DRAW_KEYS]
     imputed = impute_proportional(typed, DEMOGRAPHIC_DOMAINS, keys, UNKNOWN, seed, "_imputed" if with_flags else None)
     flags = [f"{c}_imputed" for c in DEMOGRAPHIC_DOMAINS] if with_flags else []

@@ -129,6 +129,15 @@ def weapons(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("force_against_mos") == WEAPONS)
 
 
+def weapon_force_rows(force: DataFrame) -> DataFrame:
+    """Gold force rows whose force against the officer is, or collapses to, the weapons label.
+
+    Filtering on the raw labels before enrichment lets the filter reach the
+    subject scan as an IN list.
+    """
+    return force.where(F.col("force_against_mos").isin([*WEAPON_LABELS, WEAPONS]))
+
+
 def precinct_year_activity(stops: DataFrame, shootings: DataFrame, force: DataFrame, complaints: DataFrame) -> DataFrame:
     """Per (precinct, year): stops, shooting victims, force rows and complaints; absent counts are 0.
 
