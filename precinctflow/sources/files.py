@@ -159,6 +159,24 @@ def land_folders(spark: SparkSession, sources: dict[str, str], bronze_root: str)
     }
 
 
+def workbook_header(files: DataFrame) -> list[str]:
+    """Normalised header row of the first workbook; only the header, not the file, reaches the driver."""
+    from precinctflow.sources.workbook import sheet_rows
+
+    def header(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            for content in pdf["content"]:
+                first = next(iter(sheet_rows(bytes(content))), [])
+                yield pd.DataFrame({"names": [[snake_case(str(h or "")) for h in first]]})
+
+    row = files.select("content").limit(1).mapInPandas(header, "names array<string>").first()
+    if row is None:
+        raise ValueError("no workbooks found")
+    return list(row["names"])
+
+
 def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read the first sheet of every .xlsx workbook under `path`, first row as header, all values as text.
 
@@ -170,11 +188,7 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str] | None
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
     if columns is None:
-        first = files.select("content").limit(1).collect()
-        if not first:
-            raise ValueError(f"no workbooks under {path}")
-        header = next(iter(sheet_rows(bytes(first[0]["content"]))), [])
-        columns = [snake_case(str(h or "")) for h in header]
+        columns = workbook_header(files)
     names = list(columns)
     schema = StructType([StructField(n, StringType()) for n in names] + [StructField("_source_file", StringType())])
 

@@ -60,3 +60,30 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"spark-only {only_a}\nreference-only {only_b}"
+
+
+def same_in_duckdb(df, sql: str, base: str, folder: str) -> tuple[int, int, int]:
+    """Write the Spark result to Parquet and compare it with the reference inside DuckDB.
+
+    Returns (spark rows, reference rows, rows in one multiset but not the other).
+    Doubles are rounded to six places on both sides.
+    """
+    df.write.parquet(folder)
+    con = duckdb.connect()
+    for name in RAW_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')")
+    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    con.execute(f"CREATE VIEW ref AS {sql}")
+    cols = [r[0] for r in con.execute("DESCRIBE got").fetchall()]
+    kinds = {r[0]: r[1] for r in con.execute("DESCRIBE got").fetchall()}
+
+    def proj(view: str) -> str:
+        parts = [f"round({c}, 6) AS {c}" if kinds[c] in ("DOUBLE", "FLOAT") else c for c in cols]
+        return f"SELECT {', '.join(parts)} FROM {view}"
+
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_ref = con.execute("SELECT count(*) FROM ref").fetchone()[0]
+    extra = con.execute(
+        f"SELECT count(*) FROM (({proj('got')}) EXCEPT ALL ({proj('ref')})) "
+    ).fetchone()[0] + con.execute(f"SELECT count(*) FROM (({proj('ref')}) EXCEPT ALL ({proj('got')}))").fetchone()[0]
+    return n_got, n_ref, extra
