@@ -8,6 +8,7 @@ from precinctflow.functions.dates import (
     weekday_monday0,
 )
 from precinctflow.functions.recode import (
+    bucketize,
     clamp_domain,
     collapse,
     fill_from_ranges,
@@ -26,6 +27,7 @@ from precinctflow.functions.text import (
 )
 
 __all__ = [
+    "bucketize",
     "clamp_domain",
     "collapse",
     "day_name",

@@ -73,3 +73,21 @@ def fill_from_ranges(
     """
     c = _col(c)
     return F.when(c == sentinel, F.coalesce(range_label(key, ranges), F.lit(sentinel))).otherwise(c)
+
+
+def bucketize(
+    x: Column | str, bins: Iterable[tuple[float, float, str, int]], default: tuple[str, int]
+) -> tuple[Column, Column]:
+    """(label, order) of the left-closed bin [low, high) holding numeric `x`; otherwise `default`.
+
+    NULL and values outside every bin take the default, so the caller decides
+    how non-numeric text is read (see `to_number`).
+    """
+    x = _col(x)
+    label = F.lit(default[0])
+    order = F.lit(default[1])
+    for low, high, name, rank in reversed(list(bins)):
+        cond = (x >= low) & (x < high)
+        label = F.when(cond, F.lit(name)).otherwise(label)
+        order = F.when(cond, F.lit(rank)).otherwise(order)
+    return label, order

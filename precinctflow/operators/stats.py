@@ -153,3 +153,13 @@ def domain_counts(df: DataFrame, col: str, domain: Sequence[str | int]) -> DataF
         (F.col("i") + 1).cast("int").alias("order"),
         F.col("count").cast("long").alias("count"),
     )
+
+
+def group_count_column(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Non-NULL count of `col` per key combination, over rows whose keys are all present."""
+    return df.na.drop(how="any", subset=list(keys)).groupBy(*keys).agg(F.count(col).alias(f"{col}_count"))
+
+
+def group_mean(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Mean of `col` per key combination (what a bar chart shows when a bar holds several rows)."""
+    return df.groupBy(*keys).agg(F.avg(col).alias(f"mean_{col}"))

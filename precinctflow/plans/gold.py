@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from precinctflow.functions import collapse, to_number
+from precinctflow.functions import bucketize, collapse, to_number
 from precinctflow.operators.joins import compare_counts, join_using, lookup, skew_join
 from precinctflow.rules import AGE_CATEGORIES, AGE_UNKNOWN, WEAPON_LABELS, WEAPONS
 from precinctflow.schemas import GOLD_FORCE_COLUMNS
@@ -101,14 +101,7 @@ def link_sizes(shootings: DataFrame, force: DataFrame, stops: DataFrame) -> Data
 
 def age_category(age_text: str):
     """(label, order) of an age given as text; NULL, non-numeric, NaN, infinite or negative is Unknown."""
-    x = to_number(age_text)
-    label = F.lit(AGE_UNKNOWN[0])
-    order = F.lit(AGE_UNKNOWN[1])
-    for low, high, name, rank in reversed(AGE_CATEGORIES):
-        cond = (x >= low) & (x < high)
-        label = F.when(cond, F.lit(name)).otherwise(label)
-        order = F.when(cond, F.lit(rank)).otherwise(order)
-    return label, order
+    return bucketize(to_number(age_text), AGE_CATEGORIES, AGE_UNKNOWN)
 
 
 def force_enriched(force: DataFrame, precincts: DataFrame) -> DataFrame:

@@ -55,3 +55,27 @@ def read_published(spark: SparkSession, root: str, layer: str, name: str) -> Dat
     if latest is None:
         raise FileNotFoundError(f"no published version of {layer}.{name} under {root}")
     return spark.read.parquet(latest["path"])
+
+
+def promote(spark: SparkSession, root: str, name: str, source_layer: str, target_layer: str) -> int:
+    """Publish the newest `source_layer.name` unchanged as a new version of `target_layer.name`."""
+    return publish(read_published(spark, root, source_layer, name), root, target_layer, name)
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register the newest version of every published table as a temporary view `<layer>_<name>`.
+
+    Afterwards `spark.sql("SELECT ... FROM silver_stops")` runs over the layer tables.
+    """
+    latest = (
+        published_versions(spark, root)
+        .groupBy("layer", "table")
+        .agg(F.max_by("path", "version").alias("path"))
+        .collect()
+    )
+    names = []
+    for row in latest:
+        view = f"{row['layer']}_{row['table']}"
+        spark.read.parquet(row["path"]).createOrReplaceTempView(view)
+        names.append(view)
+    return sorted(names)

@@ -18,7 +18,7 @@ from precinctflow.sources.files import (
     read_workbooks,
     snake_case,
 )
-from precinctflow.sources.store import publish, read_published
+from precinctflow.sources.store import promote, publish, read_published, register_views
 from precinctflow.sources.tables import read_raw
 from precinctflow.streaming.incremental import silver_stops_stream
 from precinctflow.streaming.landing import land_csv_stream
@@ -55,6 +55,14 @@ def test_refresh_twice_gives_same_tables(spark):
     )
 
 
+def test_promote_and_sql_views(spark):
+    root = run_folder(spark, "test-views")
+    publish(spark.createDataFrame([(75, "Area /B")], "precinct bigint, neighborhoods string"), root, "silver", "precincts")
+    assert promote(spark, root, "precincts", "silver", "gold") == 1
+    assert register_views(spark, root) == ["gold_precincts", "silver_precincts"]
+    assert spark.sql("SELECT neighborhoods FROM gold_precincts WHERE precinct = 75").first()[0] == "Area /B"
+
+
 def test_refresh_stops_on_schema_problem(spark):
     base = data_dir("sf0.001")
     bronze = {n: read_raw(spark, base, n) for n in LANDED}
