@@ -17,9 +17,18 @@ DEFAULT_PAIRS_PER_TASK = 4_000_000
 DEFAULT_MAX_SPLITS = 2048
 
 
-def join_using(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join keeping one copy of the key column; NULL keys never match."""
-    return left.join(right, on=key, how="inner")
+def join_using(left: DataFrame, right: DataFrame, key: str, split_hot_keys: bool = True) -> DataFrame:
+    """Inner join keeping one copy of the key column; NULL keys never match.
+
+    With `split_hot_keys` the join runs through `skew_join`, so a key that
+    repeats on both sides (re-landed copies, one large incident) is spread
+    over several tasks instead of one.
+    """
+    if not split_hot_keys:
+        return left.join(right, on=key, how="inner")
+    renamed = right.withColumnRenamed(key, "_right_key")
+    joined = skew_join(left, renamed, key, "_right_key")
+    return joined.drop("_right_key")
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:

@@ -15,6 +15,7 @@ from precinctflow.functions import (
 from precinctflow.functions.dates import ISO_DATE, US_DATE
 from precinctflow.operators.cleaning import drop_missing, nullify
 from precinctflow.operators.impute import impute_median
+from precinctflow.operators.joins import join_using
 from precinctflow.rules import EXPLORE_NA_TOKENS, EXPLORE_STOP_NULL_TOKENS, TITLE_BOROUGH_CODES
 from precinctflow.schemas import (
     EXPLORE_FORCE_COLUMNS,
@@ -42,7 +43,7 @@ def explore_force(incidents_raw: DataFrame, subjects_raw: DataFrame) -> DataFram
     )
     subjects = nullify(subjects_raw.drop(*INGESTION_COLUMNS, *FORCE_SUBJECT_DROPPED), EXPLORE_NA_TOKENS)
     subjects = impute_median(subjects.withColumn("age", to_number("age")), "age")
-    return incidents.join(subjects, "tri_incident_number").select(*EXPLORE_FORCE_COLUMNS)
+    return join_using(incidents, subjects, "tri_incident_number").select(*EXPLORE_FORCE_COLUMNS)
 
 
 def explore_stops(raw: DataFrame) -> DataFrame:

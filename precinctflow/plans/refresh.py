@@ -22,10 +22,13 @@ def medallion_refresh(
     bronze: dict[str, DataFrame],
     root: str,
     with_links: bool = False,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Publish five silver and three gold tables (and, when asked, the six gold links); one row per table.
 
     Stops before writing anything when a landed table fails the schema check.
+    With `quarantine`, the raw rows that silver cleaning removes are also
+    published as `quarantine.rejected_rows`, so nothing disappears silently.
     Returns (layer, table_name, row_count).
     """
     quality.require_schemas(spark, bronze)
@@ -43,6 +46,12 @@ def medallion_refresh(
     step("silver", "stops", lambda: silver.silver_stops(bronze[STOPS]))
     step("silver", "force_incidents", lambda: silver.silver_force_incidents(bronze[FORCE_INCIDENTS]))
     step("silver", "force_subjects", lambda: silver.silver_force_subjects(bronze[FORCE_SUBJECTS]))
+    if quarantine:
+        step(
+            "quarantine",
+            "rejected_rows",
+            lambda: silver.rejected_rows(bronze[STOPS], bronze[FORCE_INCIDENTS], STOPS, FORCE_INCIDENTS),
+        )
     step(
         "gold",
         "force_combined",

@@ -63,6 +63,16 @@ def test_promote_and_sql_views(spark):
     assert spark.sql("SELECT neighborhoods FROM gold_precincts WHERE precinct = 75").first()[0] == "Area /B"
 
 
+def test_refresh_quarantines_rejected_rows(spark):
+    base = data_dir("sf0.001")
+    bronze = {n: read_raw(spark, base, n) for n in LANDED}
+    root = run_folder(spark, "test-quarantine")
+    written = {(r.layer, r.table_name): r.row_count for r in medallion_refresh(spark, bronze, root, quarantine=True).collect()}
+    rejected = written[("quarantine", "rejected_rows")]
+    silver_rows = written[("silver", "stops")] + written[("silver", "force_incidents")]
+    assert rejected + silver_rows == bronze[STOPS].count() + bronze[FORCE_INCIDENTS].count()
+
+
 def test_refresh_stops_on_schema_problem(spark):
     base = data_dir("sf0.001")
     bronze = {n: read_raw(spark, base, n) for n in LANDED}
