@@ -391,6 +391,11 @@ def weapons_by_day(spark: SparkSession, base: str) -> DataFrame:
     return fr.weapons_by_day(_weapons(spark, base))
 
 
+def force_subjects_per_incident(spark: SparkSession, base: str) -> DataFrame:
+    """How many silver force incidents have 0, 1, 2, ... subjects."""
+    return fr.subjects_per_incident(silver_force_incidents(spark, base), silver_force_subjects(spark, base))
+
+
 # ---- stop reports -------------------------------------------------------------------------------
 
 
@@ -449,6 +454,11 @@ def stops_by_year(spark: SparkSession, base: str) -> DataFrame:
     return sr.stops_by_year(silver_stops(spark, base))
 
 
+def stops_precinct_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per borough, each precinct's share of silver stops."""
+    return sr.precinct_share(silver_stops(spark, base))
+
+
 # ---- complaint reports --------------------------------------------------------------------------
 
 
@@ -532,6 +542,11 @@ def victim_age_distribution(spark: SparkSession, base: str) -> DataFrame:
     return cr.distribution(silver_complaints(spark, base), "vic_age_group")
 
 
+def complaints_report_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Per offense, days between a complaint's start and its report."""
+    return cr.report_delay(_complaints_fixed(spark, base))
+
+
 # ---- jobs that write ----------------------------------------------------------------------------
 
 

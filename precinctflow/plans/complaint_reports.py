@@ -68,3 +68,21 @@ def victim_race_mean_precinct(silver: DataFrame, k: int = 5) -> DataFrame:
     return top.groupBy("boro_nm", "vic_race").agg(
         F.avg("addr_pct_cd").alias("mean_precinct"), F.count("*").alias("precincts")
     )
+
+
+def report_delay(silver: DataFrame) -> DataFrame:
+    """Per offense: days from the complaint's start date to its report date.
+
+    Over rows with both dates.  n, mean, exact median and 90th percentile
+    (linear interpolation), and the longest delay.
+    """
+    days = silver.where(F.col("cmplnt_fr_dt").isNotNull() & F.col("rpt_dt").isNotNull()).select(
+        "ofns_desc", F.datediff("rpt_dt", "cmplnt_fr_dt").alias("d")
+    )
+    return days.groupBy("ofns_desc").agg(
+        F.count("*").alias("n"),
+        F.avg("d").alias("mean_days"),
+        F.percentile("d", 0.5).alias("median_days"),
+        F.percentile("d", 0.9).alias("p90_days"),
+        F.max("d").cast("int").alias("max_days"),
+    )

@@ -114,3 +114,18 @@ def weapons_by_day(weapons: DataFrame) -> DataFrame:
     return domain_counts(named, "day_name", DAY_NAMES).select(
         F.col("value").alias("day_name"), F.col("order").alias("day_order"), "count"
     )
+
+
+def subjects_per_incident(incidents: DataFrame, subjects: DataFrame) -> DataFrame:
+    """(subjects, incidents): how many distinct incident numbers have 0, 1, 2, ... subject rows.
+
+    Subjects are counted per incident number first (partial aggregation), so
+    the join that adds incidents without subjects carries one row per incident.
+    """
+    ids = incidents.where(F.col("tri_incident_number").isNotNull()).select("tri_incident_number").distinct()
+    per = subjects.groupBy("tri_incident_number").agg(F.count("*").alias("n"))
+    return (
+        ids.join(per, "tri_incident_number", "left")
+        .groupBy(F.coalesce("n", F.lit(0)).cast("int").alias("subjects"))
+        .agg(F.count("*").alias("incidents"))
+    )

@@ -474,7 +474,34 @@ _ACTIVITY = _with(
     sc=_COMPLAINTS_FIXED,
 )
 
+_SUBJECTS_PER_INCIDENT = _with(
+    "SELECT CAST(COALESCE(p.n, 0) AS INTEGER) AS subjects, count(*) AS incidents FROM "
+    "(SELECT DISTINCT tri_incident_number FROM i WHERE tri_incident_number IS NOT NULL) d "
+    "LEFT JOIN (SELECT tri_incident_number, count(*) AS n FROM s GROUP BY 1) p USING (tri_incident_number) GROUP BY 1",
+    i=SILVER_FORCE_INCIDENTS_SQL,
+    s=SILVER_FORCE_SUBJECTS_SQL,
+)
+
+_REPORT_DELAY = _with(
+    "SELECT ofns_desc, count(*) AS n, avg(d) AS mean_days, quantile_cont(d, 0.5) AS median_days, "
+    "quantile_cont(d, 0.9) AS p90_days, CAST(max(d) AS INTEGER) AS max_days FROM "
+    "(SELECT ofns_desc, datediff('day', cmplnt_fr_dt, rpt_dt) AS d FROM sc "
+    "WHERE cmplnt_fr_dt IS NOT NULL AND rpt_dt IS NOT NULL) GROUP BY 1",
+    sc=_COMPLAINTS_FIXED,
+)
+
+_PRECINCT_SHARE = _with(
+    "SELECT stop_location_boro_name, stop_location_precinct, count(*) AS count, "
+    "count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY stop_location_boro_name) AS percent, "
+    "CAST(row_number() OVER (PARTITION BY stop_location_boro_name ORDER BY count(*) DESC, stop_location_precinct) AS INTEGER) AS rank "
+    "FROM s WHERE stop_location_boro_name IS NOT NULL AND stop_location_precinct IS NOT NULL GROUP BY 1, 2",
+    s=SILVER_STOPS_SQL,
+)
+
 REFERENCE_SQL: dict[str, str] = {
+    "force_subjects_per_incident": _SUBJECTS_PER_INCIDENT,
+    "complaints_report_delay": _REPORT_DELAY,
+    "stops_precinct_share": _PRECINCT_SHARE,
     "silver_precincts": SILVER_PRECINCTS_SQL,
     "silver_shootings": SILVER_SHOOTINGS_SQL,
     "silver_stops": SILVER_STOPS_SQL,

@@ -52,3 +52,22 @@ def borough_pairs(raw: DataFrame) -> DataFrame:
         "count",
         keep.alias("would_keep"),
     )
+
+
+def precinct_share(silver: DataFrame) -> DataFrame:
+    """Per borough, each precinct's silver stops and its share of the borough, ranked by count.
+
+    Rows with a NULL precinct are left out; ties go to the smaller precinct.
+    """
+    from pyspark.sql import Window
+
+    counts = group_counts(silver, ["stop_location_boro_name", "stop_location_precinct"])
+    by_boro = Window.partitionBy("stop_location_boro_name")
+    order = by_boro.orderBy(F.desc("count"), F.asc("stop_location_precinct"))
+    return counts.select(
+        "stop_location_boro_name",
+        "stop_location_precinct",
+        "count",
+        (F.col("count") * 100.0 / F.sum("count").over(by_boro)).alias("percent"),
+        F.row_number().over(order).alias("rank"),
+    )
