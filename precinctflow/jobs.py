@@ -122,6 +122,7 @@ def explore_force(spark: SparkSession, base: str) -> DataFrame:
 
 
 def explore_stops_full(spark: SparkSession, base: str) -> DataFrame:
+    """Exploration-path stops with every business column kept."""
     return build_explore_stops(read_raw(spark, base, STOPS))
 
 

@@ -20,7 +20,7 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _long_form(row: DataFrame, names: Sequence[str], measures: Sequence[str], label: str = "column_name") -> DataFrame:
+def long_form(row: DataFrame, names: Sequence[str], measures: Sequence[str], label: str = "column_name") -> DataFrame:
     """Turn a one-row aggregate with columns `<i>__<measure>` into one row per name."""
     if not names:
         schema = ", ".join([f"{label} string"] + [f"{m} bigint" for m in measures])
@@ -82,7 +82,7 @@ def column_info(df: DataFrame) -> DataFrame:
 def null_like_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: rows that are NULL or contain none, null or nan in any case."""
     row = df.agg(*[F.count_if(looks_missing(_quote(c))).alias(f"{i}__match_count") for i, c in enumerate(cols)])
-    return _long_form(row, cols, ["match_count"])
+    return long_form(row, cols, ["match_count"])
 
 
 def _as_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:

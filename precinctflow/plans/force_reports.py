@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from precinctflow.functions import day_name, first_segment, weekday_monday0
-from precinctflow.operators.profiling import _long_form
+from precinctflow.operators.profiling import long_form
 from precinctflow.operators.ranking import rank_all, top_k_per_group
 from precinctflow.operators.stats import (
     box_stats,
@@ -85,7 +85,7 @@ def race_crosstab(df: DataFrame) -> DataFrame:
 def non_null_profile(df: DataFrame) -> DataFrame:
     """(column_name, non_null_count) for every column, in one aggregate."""
     row = df.agg(*[F.count(F.col(c)).alias(f"{i}__non_null_count") for i, c in enumerate(df.columns)])
-    return _long_form(row, df.columns, ["non_null_count"])
+    return long_form(row, df.columns, ["non_null_count"])
 
 
 def age_outliers(explore: DataFrame, below: float = 10.0) -> DataFrame:

@@ -56,10 +56,11 @@ def _infer_types(df: DataFrame) -> DataFrame:
     One aggregate pass over the already-cleaned text decides the types.
     """
     checks = []
-    for c in df.columns:
+    for k, c in enumerate(df.columns):
         v = F.trim(F.col(c))
-        checks.append(F.bool_and(F.col(c).isNull() | v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull()).alias(f"i{len(checks)}"))
-        checks.append(F.bool_and(F.col(c).isNull() | v.try_cast("double").isNotNull()).alias(f"d{len(checks) - 1}"))
+        is_int = v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull()
+        checks.append(F.bool_and(F.col(c).isNull() | is_int).alias(f"int_{k}"))
+        checks.append(F.bool_and(F.col(c).isNull() | v.try_cast("double").isNotNull()).alias(f"double_{k}"))
     row = df.agg(*checks).first()
     cols = []
     for i, c in enumerate(df.columns):
@@ -118,12 +119,17 @@ def ingestion_columns(batch_id: str, batch_time: datetime) -> dict[str, Column]:
     }
 
 
-def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Headered CSV files of one folder with every field as text; an empty unquoted field is NULL."""
+def read_csv_text(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+    """Headered CSV files of one folder with every field as text; an empty unquoted field is NULL.
+
+    `multi_line` keeps quoted line breaks inside one field, at the price of
+    reading each file in one task; exports known to hold no line breaks in
+    fields can pass False so large files split across tasks.
+    """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .csv(folder)
     )
@@ -131,7 +137,7 @@ def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_csv_folder(
-    spark: SparkSession, folder: str, target: str, batch_id: str | None = None
+    spark: SparkSession, folder: str, target: str, batch_id: str | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Land one folder of CSV files as rows appended to the bronze table at `target`.
 
@@ -141,7 +147,7 @@ def land_csv_folder(
     """
     batch_id = batch_id or uuid.uuid4().hex
     now = datetime.now(timezone.utc)
-    raw = read_csv_text(spark, folder)
+    raw = read_csv_text(spark, folder, multi_line)
     business = raw.columns
     landed = raw.withColumns(ingestion_columns(batch_id, now)).select(
         "_raw_id", "_extracted_at", "_meta", *business
