@@ -65,7 +65,7 @@ def compare_counts(
     return lc.join(rc, "key", "inner").withColumnRenamed("key", key_name)
 
 
-def skew_join(
+def split_plan(
     left: DataFrame,
     right: DataFrame,
     left_key: str,
@@ -73,14 +73,11 @@ def skew_join(
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     max_splits: int = DEFAULT_MAX_SPLITS,
 ) -> DataFrame:
-    """Exact many-to-many inner join `left[left_key] == right[right_key]`, all columns of both sides.
+    """(_key, _splits, _split_left): how many tasks each matching key gets, and which side is split.
 
-    For each key the side with more rows is split into `s` buckets by a hash
-    of the whole row and the other side is copied `s` times, one copy per
-    bucket; `s` grows with the key's output pairs.  Every matching pair meets
-    in exactly one bucket, so the result equals the plain join.  Buckets come
-    from a deterministic hash, so a recomputed task sends rows where they went
-    before.  Keys with few pairs keep `s = 1` and cost nothing extra.
+    A key gets one task per `pairs_per_task` output pairs, at most
+    `max_splits` and at most the rows of its larger side; that side is the
+    one split into buckets.
     """
     stats = compare_counts(left, right, left_key, right_key, "_n_left", "_n_right", "_key")
     pairs = F.col("_n_left") * F.col("_n_right")
@@ -89,26 +86,74 @@ def skew_join(
         F.greatest(F.col("_n_left"), F.col("_n_right")),
         F.greatest(F.lit(1).cast("long"), F.ceil(pairs / F.lit(pairs_per_task)).cast("long")),
     ).cast("int")
-    plan = stats.select(
+    return stats.select(
         "_key",
         splits.alias("_splits"),
         (F.col("_n_left") >= F.col("_n_right")).alias("_split_left"),
     )
 
-    def salted(df: DataFrame, key: str, split_here: Column) -> DataFrame:
-        cols = [F.col(c) for c in df.columns]
-        with_plan = df.join(plan, df[key] == plan["_key"], "inner")
-        bucket = F.pmod(F.xxhash64(*cols), F.col("_splits")).cast("int")
-        buckets = F.when(split_here, F.array(bucket)).otherwise(F.sequence(F.lit(0), F.col("_splits") - 1))
-        return with_plan.select(*cols, F.col("_key"), F.explode(buckets).alias("_bucket"))
 
-    ls = salted(left, left_key, F.col("_split_left")).alias("_l")
-    rs = salted(right, right_key, ~F.col("_split_left")).alias("_r")
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+    max_splits: int = DEFAULT_MAX_SPLITS,
+) -> DataFrame:
+    """Exact many-to-many inner join `left[left_key] == right[right_key]`, all columns of both sides.
+
+    For each key the side with more rows is split into `s` buckets and the
+    other side is copied `s` times, one copy per bucket; `s` grows with the
+    key's output pairs (`split_plan`).  Every matching pair meets in exactly
+    one bucket, so the result equals the plain join.
+
+    Rows of a split key are first collapsed into (distinct row, copies) by a
+    partial aggregation, and the copies of one row are dealt over up to `s`
+    chunks, so even a group of identical rows holding a third of the table
+    spreads over `s` tasks.  Buckets come from hashing the row with its chunk
+    number, never from random numbers, so a recomputed task sends rows where
+    they went before.  After the join each pair is repeated by its copy count.
+    Keys with few pairs keep `s = 1` and are neither collapsed nor copied.
+    Columns must be groupable (no map columns).
+    """
+    plan = split_plan(left, right, left_key, right_key, pairs_per_task, max_splits)
+
+    def prepare(df: DataFrame, key: str, split_here: Column) -> DataFrame:
+        names = df.columns
+        cols = [F.col(f"`{c}`") for c in names]
+        with_plan = df.join(plan, df[key] == plan["_key"], "inner")
+        hot = split_here & (F.col("_splits") > 1)
+        distinct_rows = with_plan.where(hot).groupBy(*cols, "_key", "_splits").agg(F.count("*").alias("_m"))
+        chunks = F.least(F.col("_m"), F.col("_splits").cast("long"))
+        dealt = distinct_rows.select(
+            *cols, "_key", "_splits", "_m", chunks.alias("_k"),
+            F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("_c"),
+        )
+        per_chunk = F.floor(F.col("_m") / F.col("_k")) + F.when(F.pmod(F.col("_m"), F.col("_k")) > F.col("_c"), 1).otherwise(0)
+        split_rows = dealt.select(
+            *cols,
+            "_key",
+            F.pmod(F.xxhash64(*cols, F.col("_c")), F.col("_splits")).cast("int").alias("_bucket"),
+            per_chunk.cast("long").alias("_copies"),
+        )
+        buckets = F.when(split_here, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_splits") - 1))
+        other_rows = with_plan.where(~hot).select(
+            *cols, "_key", F.explode(buckets).alias("_bucket"), F.lit(1).cast("long").alias("_copies")
+        )
+        return split_rows.unionByName(other_rows)
+
+    ls = prepare(left, left_key, F.col("_split_left")).alias("_l")
+    rs = prepare(right, right_key, ~F.col("_split_left")).alias("_r")
     joined = ls.join(rs, (F.col("_l._key") == F.col("_r._key")) & (F.col("_l._bucket") == F.col("_r._bucket")))
-    return joined.select(
+    copies = F.col("_l._copies") * F.col("_r._copies")
+    paired = joined.select(
         *[F.col(f"_l.`{c}`").alias(c) for c in left.columns],
         *[F.col(f"_r.`{c}`").alias(c) for c in right.columns],
+        copies.alias("_copies"),
     )
+    repeated = paired.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    return repeated.drop("_copies", "_copy")
 
 
 def join_cardinality(

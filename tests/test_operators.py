@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from precinctflow.operators.impute import impute_median, impute_proportional
-from precinctflow.operators.joins import join_cardinality, join_using, lookup, skew_join
+from precinctflow.operators.joins import join_cardinality, join_using, lookup, skew_join, split_plan
 from precinctflow.operators.profiling import (
     approx_distinct_counts,
     approx_quantiles,
@@ -38,6 +38,34 @@ def test_skew_join_equals_all_matching_pairs(spark, pairs_per_task):
     assert sorted(tuple(r) for r in out.collect()) == brute_join(left, right, 0, 0)
 
 
+def test_hot_key_is_split_across_tasks(spark):
+    # One key holds a third of the left rows and a third of the right rows.
+    left = spark.range(3000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"))
+    right = spark.range(900).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k2"))
+    plan = {r._key: r for r in split_plan(left, right, "k", "k2", pairs_per_task=10_000).collect()}
+    assert plan["hot"]._splits == 30 and plan["hot"]._split_left
+    assert all(r._splits == 1 for k, r in plan.items() if k != "hot")
+    joined = skew_join(left, right, "k", "k2", pairs_per_task=10_000)
+    assert joined.count() == 1000 * 300 + sum(1 for i in range(900) if i % 3 and i < 3000 and i % 3)
+
+
+def test_group_of_copies_is_spread_over_buckets(spark):
+    # A third of the left rows are identical copies of one row.
+    copies = spark.range(900).select(F.lit("hot").alias("k"), F.lit(7).alias("v"))
+    others = spark.range(1800).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
+    left = copies.unionByName(others)
+    right = spark.range(50).select(F.lit("hot").alias("k2"), F.col("id").alias("w"))
+    out = skew_join(left, right, "k", "k2", pairs_per_task=1000)
+    assert out.count() == 900 * 50
+    assert out.groupBy("v", "w").count().where("count != 900").count() == 0
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        used = out.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert used > 1
+
+
 def test_skew_join_small_case_and_cardinality(spark):
     left = spark.createDataFrame([("x", 1), ("x", 2), (None, 3)], "k string, a int")
     right = spark.createDataFrame([("x", 1), ("x", 2), ("x", 3), (None, 4)], "k2 string, b int")
