@@ -1,8 +1,9 @@
 """Data-quality profiles computed in one pass over a table, whatever its width.
 
-Each profile builds one aggregate row holding a value per column and turns it
-into one row per column with `stack`, so the number of scans never grows with
-the number of columns.
+Each profile either builds one aggregate row holding a value per column and
+turns it into one row per column with `stack`, or unpivots the columns and
+groups by column name; either way the number of scans never grows with the
+number of columns.
 """
 
 from __future__ import annotations
