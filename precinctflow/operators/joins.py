@@ -17,12 +17,15 @@ DEFAULT_PAIRS_PER_TASK = 4_000_000
 DEFAULT_MAX_SPLITS = 2048
 
 
-def join_using(left: DataFrame, right: DataFrame, key: str, split_hot_keys: bool = True) -> DataFrame:
+def join_using(left: DataFrame, right: DataFrame, key: str, split_hot_keys: bool = False) -> DataFrame:
     """Inner join keeping one copy of the key column; NULL keys never match.
 
-    With `split_hot_keys` the join runs through `skew_join`, so a key that
-    repeats on both sides (re-landed copies, one large incident) is spread
-    over several tasks instead of one.
+    A parent-child join produces about as many rows as it reads, so by
+    default it is a plain shuffle join and adaptive execution splits any
+    oversized partition on either side at run time
+    (`spark.sql.adaptive.skewJoin.enabled`, on in `RECOMMENDED_CONF`).  With
+    `split_hot_keys` it runs through `skew_join` instead, which splits by
+    output pairs and suits keys that repeat heavily on both sides.
     """
     if not split_hot_keys:
         return left.join(right, on=key, how="inner")
