@@ -58,7 +58,7 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
+def box_stats(df: DataFrame, by: str, col: str, accuracy: int | None = None) -> DataFrame:
     """Per group: n, exact interpolated quartiles, IQR, whiskers at the furthest values within 1.5 IQR, outliers.
 
     Two passes: grouped exact percentiles, then the per-group fences (one row
@@ -68,9 +68,12 @@ def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     vals = df.select(F.col(by).alias("g"), F.col(col).cast("double").alias("x")).where(
         F.col("g").isNotNull() & F.col("x").isNotNull()
     )
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    # Exact quartiles keep one count per distinct value; `accuracy` switches to bounded sketches.
+    quartiles = F.percentile("x", probs) if accuracy is None else F.percentile_approx("x", probs, accuracy)
     q = vals.groupBy("g").agg(
         F.count("*").alias("n"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+        quartiles.alias("_q"),
     ).select(
         "g",
         "n",

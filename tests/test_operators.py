@@ -156,6 +156,16 @@ def test_box_stats_match_pandas(spark):
         assert r.outlier_count == len(part) - len(inside)
 
 
+def test_approximate_modes_stay_close(spark):
+    rows = [("a", float(i)) for i in range(1, 2001)] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    approx = box_stats(df, "g", "x", accuracy=10000).first()
+    exact = box_stats(df, "g", "x").first()
+    assert abs(approx.median - exact.median) <= 1.0 and approx.n == exact.n == 2000
+    filled = impute_median(df, "x", accuracy=10000).where("x IS NOT NULL").count()
+    assert filled == 2001
+
+
 def test_crosstab_includes_zero_pairs(spark):
     df = spark.createDataFrame([("A", "x"), ("A", "y"), ("B", "x"), (None, "z"), ("C", None)], "r string, c string")
     got = sorted(tuple(r) for r in crosstab_long(df, "r", "c").collect())
