@@ -1,8 +1,8 @@
-"""Helpers shared by the text operators: Arrow text as flat bytes, and tables written to cut lineage."""
+"""Helpers shared by the text operators: Arrow text as flat bytes, tables written to cut lineage, and column tools."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,11 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once, however often `use` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a text or binary array; a null counts as empty.  Text i is bytes[offsets[i]:offsets[i + 1]]."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")

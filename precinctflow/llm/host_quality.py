@@ -12,12 +12,10 @@ words and fail the rules; documents without a host form one host of their own.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinctflow.llm.arrowtext import materialize
+from precinctflow.llm.arrowtext import bind, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -26,11 +24,6 @@ MOST_REPEATED_PERCENT = 50
 WORST_HOST_RATE = 0.5
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once, however often `use` refers to it."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def duplicate_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))

@@ -72,7 +72,7 @@ def pieces(text: str) -> Iterator[str]:
 
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel:
-    """Fit the model on rows with a text and a label."""
+    """Fit the model on rows with a text and a label; without any, every text is `und`."""
     labelled = docs.select(F.col(label).alias("label"), F.col(text).alias("text")).dropna()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +96,7 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageM
         .groupBy("label", "feature").agg(F.sum("n").alias("n")).toPandas()
     )
     if sums.empty:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel((UNDETERMINED,), np.zeros((BUCKETS + 1, 1), np.float32), np.zeros(1))
     languages = tuple(sorted(sums["label"].unique()))
     counts = np.zeros((BUCKETS + 1, len(languages)))
     counts[sums["feature"], [languages.index(x) for x in sums["label"]]] = sums["n"]

@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinctflow.llm.arrowtext import hash_sample
+from precinctflow.llm.arrowtext import bind, hash_sample
 
 ASSIGN = (
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -119,19 +119,16 @@ def random_strings(text: Column, ratios: list[int]) -> Column:
     return F.filter(found, lambda span: score(span["value"]) > THRESHOLD)
 
 
-def with_secrets(docs: DataFrame, ratios: list[int], name: str = "secrets") -> DataFrame:
-    """`docs` with a column of struct<base, found>: spans in known formats, and all spans."""
-    text = F.coalesce("text", F.lit(""))
-    both = F.transform(
-        F.array(F.struct(known_formats(text).alias("base"), random_strings(text, ratios).alias("more"))),
-        lambda x: F.struct(
-            x["base"].alias("base"),
-            F.array_sort(F.concat(x["base"], F.filter(x["more"], lambda new: ~F.exists(
-                x["base"], lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"])
-            )))).alias("found"),
-        ),
-    )
-    return docs.withColumn(name, F.element_at(both, 1))
+def secrets_in(text: Column, ratios: list[int]) -> Column:
+    """struct<base, found>: spans in known formats, and all spans; a random string that touches a known one is left out."""
+    text = F.coalesce(text, F.lit(""))
+
+    def join(x: Column) -> Column:
+        touches = lambda new: F.exists(x["base"], lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"]))
+        added = F.filter(x["more"], lambda new: ~touches(new))
+        return F.struct(x["base"].alias("base"), F.array_sort(F.concat(x["base"], added)).alias("found"))
+
+    return bind(F.struct(known_formats(text).alias("base"), random_strings(text, ratios).alias("more")), join)
 
 
 def redact(text: Column, found: Column) -> Column:
@@ -161,7 +158,7 @@ def written(found: Column) -> Column:
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets of every document: counts by format, a digest of the known formats' spans, and all spans."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    found = with_secrets(docs, train_on_documents(docs)).select("doc_id", "secrets")
+    found = docs.select("doc_id", secrets_in(F.col("text"), train_on_documents(docs)).alias("secrets"))
     count = lambda kind: F.size(F.filter("secrets.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", *(count(kind) for kind, *_ in FORMATS),
