@@ -41,7 +41,7 @@ def store_blocks(docs: DataFrame, job: str) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        tool = zstandard.ZstdCompressor(level=1)
+        tool = zstandard.ZstdCompressor(level=5)
         for batch in batches:
             for first, last in slices(batch["text"]):
                 data, offsets = flat_bytes(batch["text"][first:last])
