@@ -142,7 +142,8 @@ def search(segment: dict, block: Phrases, slack: int) -> Iterator[tuple[int, str
             if begins is None:
                 begins, owner = listed, np.searchsorted(starts, listed + offset, side="right")
                 continue
-            near = np.minimum(np.searchsorted(listed, begins - slack), len(listed) - 1)
+            least = np.maximum(begins - slack, starts[owner - 1] - offset)
+            near = np.minimum(np.searchsorted(listed, least), len(listed) - 1)
             kept = np.abs(listed[near] - begins) <= slack
             if slack:
                 kept &= np.searchsorted(starts, listed[near] + offset, side="right") == owner

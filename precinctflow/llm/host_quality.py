@@ -4,7 +4,8 @@ Each document is measured with built-in functions only.  Rule failures are
 counted per host (`source`), and each host's failure rate is shrunk towards
 the rate of all hosts: a beta prior is fitted to the hosts' rates by the
 method of moments, so a host with few documents needs more evidence.  All
-documents of a host whose shrunk rate exceeds one half are rejected.
+documents of a host are rejected when both its own and its shrunk rate exceed
+one half.
 
 Words are runs of characters other than ASCII white space.  Null texts have no
 words and fail the rules; documents without a host form one host of their own.
@@ -89,7 +90,8 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
     mean = min(max(found["mean"] or 0.0, 1e-3), 1 - 1e-3)
     weight = max(mean * (1 - mean) / max(found["spread"] or 0.0, 1e-6) - 1, 1.0)
     shrunk = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
-    return hosts.withColumn("failure_rate", shrunk).withColumn("host_rejected", F.col("failure_rate") > WORST_HOST_RATE)
+    rejected = F.least(rate, F.col("failure_rate")) > WORST_HOST_RATE
+    return hosts.withColumn("failure_rate", shrunk).withColumn("host_rejected", rejected)
 
 
 def judged_documents(spark: SparkSession, base: str) -> DataFrame:
