@@ -551,17 +551,25 @@ def complaints_report_delay(spark: SparkSession, base: str) -> DataFrame:
 # ---- jobs that write ----------------------------------------------------------------------------
 
 
-def medallion_refresh(spark: SparkSession, base: str, with_links: bool = False) -> DataFrame:
-    """Rebuild all silver and gold tables from the raw tables into a fresh folder; one row per table."""
+def medallion_refresh(
+    spark: SparkSession, base: str, root: str | None = None, with_links: bool = False, quarantine: bool = False
+) -> DataFrame:
+    """Rebuild all silver and gold tables from the raw tables; one row per table.
+
+    The tables are published under `root`, where a later run replaces them;
+    without it, under a new folder of the shared one.
+    """
     bronze = {name: read_raw(spark, base, name) for name in (STOPS, SHOOTINGS, FORCE_INCIDENTS, FORCE_SUBJECTS, PRECINCTS)}
-    return run_refresh(spark, bronze, run_folder(spark, "medallion_refresh"), with_links)
+    return run_refresh(spark, bronze, root or run_folder(spark, "medallion_refresh"), with_links, quarantine)
 
 
-def silver_stops_incremental(spark: SparkSession, base: str) -> DataFrame:
-    """Clean the raw stop file as a stream into a fresh silver table and return that table."""
-    folder = run_folder(spark, "silver_stops_incremental")
-    query = silver_stops_stream(
-        spark, base, f"{folder}/silver_stops", f"{folder}/checkpoint", file_glob=f"{STOPS}.parquet"
-    )
+def silver_stops_incremental(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Clean new raw stop files as a stream into a silver table and return that table.
+
+    `target` holds the table and the checkpoint: a later call with the same
+    one adds only the files that arrived since.
+    """
+    folder = target or run_folder(spark, "silver_stops_incremental")
+    query = silver_stops_stream(spark, f"{base}/{STOPS}.parquet", f"{folder}/silver_stops", f"{folder}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/silver_stops")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from precinctflow.functions import nullify_tokens, recode
+from precinctflow.functions import nullify_tokens
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -24,26 +23,6 @@ def nullify(df: DataFrame, tokens: Iterable[str], cols: Iterable[str] | None = N
     return df.withColumns({c: nullify_tokens(c, tokens) for c in targets})
 
 
-def recode_columns(df: DataFrame, cols: Iterable[str], mapping: Mapping[str, str]) -> DataFrame:
-    """Map values in several columns; unmapped values pass through."""
-    return df.withColumns({c: recode(c, mapping) for c in cols})
-
-
-def conform(df: DataFrame, col: str, mapping: Mapping[str, str], allowed: Iterable[str]) -> DataFrame:
-    """Recode a column, then keep only rows whose value is allowed (NULL is dropped)."""
-    return df.withColumn(col, recode(col, mapping)).where(F.col(col).isin(list(allowed)))
-
-
-def keep_values(df: DataFrame, col: str, allowed: Iterable[str]) -> DataFrame:
-    """Allow-list filter; NULL is dropped."""
-    return df.where(F.col(col).isin(list(allowed)))
-
-
-def exclude_value(df: DataFrame, col: str, value: str) -> DataFrame:
-    """Drop rows equal to `value`, keeping NULLs."""
-    return df.where(~F.col(col).eqNullSafe(value))
-
-
 def drop_missing(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """Drop rows with a NULL in any of `cols` (all columns by default)."""
     return df.na.drop(how="any", subset=list(cols) if cols is not None else None)

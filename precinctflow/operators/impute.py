@@ -29,6 +29,22 @@ def impute_median(
     return df.withColumn(col, F.coalesce(F.col(col), median))
 
 
+def number_copies(df: DataFrame, name: str, chunk: int = 100_000) -> DataFrame:
+    """Add a column that numbers the copies of identical rows from 0.
+
+    Copies are counted by a partial aggregation and written out again, so the
+    numbers do not depend on the partitioning.  Groups above `chunk` copies are
+    written out by several tasks.
+    """
+    counts = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    few = counts.where(F.col("_n") <= chunk).select(*cols, F.lit(0).cast("long").alias("_from"), "_n")
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(chunk).cast("long")))
+    many = counts.where(F.col("_n") > chunk).select(*cols, starts.alias("_from"), "_n").repartition("_from", *cols)
+    last = F.least(F.col("_n"), F.col("_from") + chunk) - 1
+    return few.unionAll(many).select(*cols, F.explode(F.sequence(F.col("_from"), last)).alias(name))
+
+
 def impute_proportional(
     df: DataFrame,
     domains: Mapping[str, Sequence[str]],

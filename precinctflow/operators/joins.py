@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Output pairs one task should produce, and the most tasks one key may use.
+# Output pairs one task should produce.
 DEFAULT_PAIRS_PER_TASK = 4_000_000
-DEFAULT_MAX_SPLITS = 2048
 
 
 def join_using(left: DataFrame, right: DataFrame, key: str, split_hot_keys: bool = False) -> DataFrame:
@@ -74,26 +73,19 @@ def split_plan(
     left_key: str,
     right_key: str,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-    max_splits: int = DEFAULT_MAX_SPLITS,
 ) -> DataFrame:
-    """(_key, _splits, _split_left): how many tasks each matching key gets, and which side is split.
+    """(_key, _left_splits, _right_splits): the grid of tasks that each matching key gets.
 
-    A key gets one task per `pairs_per_task` output pairs, at most
-    `max_splits` and at most the rows of its larger side; that side is the
-    one split into buckets.
+    A grid has about one cell per `pairs_per_task` output pairs.  Its sides
+    follow the row counts, so a cell reads about as many rows from the left as
+    from the right, and neither side is read whole by one task.
     """
     stats = compare_counts(left, right, left_key, right_key, "_n_left", "_n_right", "_key")
-    pairs = F.col("_n_left") * F.col("_n_right")
-    splits = F.least(
-        F.lit(max_splits).cast("long"),
-        F.greatest(F.col("_n_left"), F.col("_n_right")),
-        F.greatest(F.lit(1).cast("long"), F.ceil(pairs / F.lit(pairs_per_task)).cast("long")),
-    ).cast("int")
-    return stats.select(
-        "_key",
-        splits.alias("_splits"),
-        (F.col("_n_left") >= F.col("_n_right")).alias("_split_left"),
-    )
+    n_left, n_right = F.col("_n_left").cast("double"), F.col("_n_right").cast("double")
+    cells = F.greatest(F.lit(1.0), n_left * n_right / F.lit(pairs_per_task))
+    across = F.least(n_left, F.greatest(F.lit(1.0), F.ceil(F.sqrt(cells * n_left / n_right))))
+    down = F.least(n_right, F.greatest(F.lit(1.0), F.ceil(cells / across)))
+    return stats.select("_key", across.cast("int").alias("_left_splits"), down.cast("int").alias("_right_splits"))
 
 
 def skew_join(
@@ -102,53 +94,52 @@ def skew_join(
     left_key: str,
     right_key: str,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-    max_splits: int = DEFAULT_MAX_SPLITS,
 ) -> DataFrame:
     """Exact many-to-many inner join `left[left_key] == right[right_key]`, all columns of both sides.
 
-    For each key the side with more rows is split into `s` buckets and the
-    other side is copied `s` times, one copy per bucket; `s` grows with the
-    key's output pairs (`split_plan`).  Every matching pair meets in exactly
-    one bucket, so the result equals the plain join.
-
-    Rows of a split key are first collapsed into (distinct row, copies) by a
-    partial aggregation, and the copies of one row are dealt over up to `s`
-    chunks, so even a group of identical rows holding a third of the table
-    spreads over `s` tasks.  Buckets come from hashing the row with its chunk
-    number, never from random numbers, so a recomputed task sends rows where
-    they went before.  After the join each pair is repeated by its copy count.
-    Keys with few pairs keep `s = 1` and are neither collapsed nor copied.
-    Columns must be groupable (no map columns).
+    The rows of each key are dealt over a grid (`split_plan`): a left row gets
+    one line of it and is copied to that line's cells, a right row one column.
+    Every matching pair meets in exactly one cell, so the result equals the
+    plain join.
+
+    Rows of a split side are first collapsed into (distinct row, copies) by a
+    partial aggregation, and the copies of one row are dealt over as many
+    chunks as the side has splits, so even a group of identical rows holding a
+    third of the table spreads.  Places come from hashing the row with its
+    chunk number, never from random numbers, so a recomputed task sends rows
+    where they went before.  After the join each pair is repeated by its copy
+    count.  Keys with few pairs are neither collapsed nor copied.  Columns must
+    be groupable (no map columns).
     """
-    plan = split_plan(left, right, left_key, right_key, pairs_per_task, max_splits)
+    plan = split_plan(left, right, left_key, right_key, pairs_per_task)
 
-    def prepare(df: DataFrame, key: str, split_here: Column) -> DataFrame:
-        names = df.columns
-        cols = [F.col(f"`{c}`") for c in names]
+    def prepare(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        cols = [F.col(f"`{c}`") for c in df.columns]
         with_plan = df.join(plan, df[key] == plan["_key"], "inner")
-        hot = split_here & (F.col("_splits") > 1)
-        distinct_rows = with_plan.where(hot).groupBy(*cols, "_key", "_splits").agg(F.count("*").alias("_m"))
-        chunks = F.least(F.col("_m"), F.col("_splits").cast("long"))
+        hot = F.col(own) > 1
+        distinct_rows = with_plan.where(hot).groupBy(*cols, "_key", own, other).agg(F.count("*").alias("_m"))
+        chunks = F.least(F.col("_m"), F.col(own).cast("long"))
         dealt = distinct_rows.select(
-            *cols, "_key", "_splits", "_m", chunks.alias("_k"),
+            *cols, "_key", own, other, "_m", chunks.alias("_k"),
             F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("_c"),
         )
         per_chunk = F.floor(F.col("_m") / F.col("_k")) + F.when(F.pmod(F.col("_m"), F.col("_k")) > F.col("_c"), 1).otherwise(0)
         split_rows = dealt.select(
-            *cols,
-            "_key",
-            F.pmod(F.xxhash64(*cols, F.col("_c")), F.col("_splits")).cast("int").alias("_bucket"),
+            *cols, "_key", other,
+            F.pmod(F.xxhash64(*cols, F.col("_c")), F.col(own)).cast("int").alias(own),
             per_chunk.cast("long").alias("_copies"),
         )
-        buckets = F.when(split_here, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_splits") - 1))
-        other_rows = with_plan.where(~hot).select(
-            *cols, "_key", F.explode(buckets).alias("_bucket"), F.lit(1).cast("long").alias("_copies")
+        whole_rows = with_plan.where(~hot).select(
+            *cols, "_key", other, F.lit(0).alias(own), F.lit(1).cast("long").alias("_copies")
         )
-        return split_rows.unionByName(other_rows)
-
-    ls = prepare(left, left_key, F.col("_split_left")).alias("_l")
-    rs = prepare(right, right_key, ~F.col("_split_left")).alias("_r")
-    joined = ls.join(rs, (F.col("_l._key") == F.col("_r._key")) & (F.col("_l._bucket") == F.col("_r._bucket")))
+        placed = split_rows.unionByName(whole_rows)
+        cells = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("_other")
+        return placed.select(*cols, "_key", F.col(own).alias("_own"), cells, "_copies")
+
+    ls = prepare(left, left_key, "_left_splits", "_right_splits").alias("_l")
+    rs = prepare(right, right_key, "_right_splits", "_left_splits").alias("_r")
+    same_cell = (F.col("_l._key") == F.col("_r._key")) & (F.col("_l._own") == F.col("_r._other")) & (F.col("_l._other") == F.col("_r._own"))
+    joined = ls.join(rs, same_cell)
     copies = F.col("_l._copies") * F.col("_r._copies")
     paired = joined.select(
         *[F.col(f"_l.`{c}`").alias(c) for c in left.columns],

@@ -128,19 +128,13 @@ def value_shares(df: DataFrame, col: str) -> DataFrame:
 def crosstab_long(df: DataFrame, row: str, col: str) -> DataFrame:
     """(row, col, count) for every pair of a row value and a column value that occur, zero pairs included.
 
-    This is the long form of a zero-filled contingency table: `pivot` lays
-    the counts out as a wide matrix (its distinct column values are capped by
-    `spark.sql.pivotMaxValues`), missing cells become 0, and `unpivot` turns it
-    back into rows.
+    The pairs come from the distinct labels of the grouped counts, so labels
+    stay values and may hold any characters.
     """
-    base = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    wide = base.groupBy(row).pivot(col).count()
-    values = [c for c in wide.columns if c != row]
-    wide = wide.fillna(0, subset=values)
-    if not values:
-        return base.select(row, col, F.lit(0).cast("long").alias("count")).limit(0)
-    long = wide.unpivot([row], values, col, "count")
-    return long.select(row, col, F.col("count").cast("long").alias("count"))
+    counts = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).groupBy(row, col).agg(F.count("*").alias("_n"))
+    labels = counts.agg(F.collect_set(row).alias("_rows"), F.collect_set(col).alias("_cols"))
+    pairs = labels.select(F.explode("_rows").alias(row), "_cols").select(row, F.explode("_cols").alias(col))
+    return pairs.join(counts, [row, col], "left").select(row, col, F.coalesce("_n", F.lit(0)).cast("long").alias("count"))
 
 
 def domain_counts(df: DataFrame, col: str, domain: Sequence[str | int]) -> DataFrame:
@@ -156,13 +150,3 @@ def domain_counts(df: DataFrame, col: str, domain: Sequence[str | int]) -> DataF
         (F.col("i") + 1).cast("int").alias("order"),
         F.col("count").cast("long").alias("count"),
     )
-
-
-def group_count_column(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Non-NULL count of `col` per key combination, over rows whose keys are all present."""
-    return df.na.drop(how="any", subset=list(keys)).groupBy(*keys).agg(F.count(col).alias(f"{col}_count"))
-
-
-def group_mean(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Mean of `col` per key combination (what a bar chart shows when a bar holds several rows)."""
-    return df.groupBy(*keys).agg(F.avg(col).alias(f"mean_{col}"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from precinctflow.functions import clamp_domain, fill_from_ranges, parse_date_lenient, recode, valid_time_text
 from precinctflow.functions.dates import US_DATE
-from precinctflow.operators.impute import impute_proportional
+from precinctflow.operators.impute import impute_proportional, number_copies
 from precinctflow.rules import (
     COMPLAINT_AGE_GROUPS,
     COMPLAINT_NULL_PD_DESC,
@@ -32,7 +32,7 @@ DEMOGRAPHIC_DOMAINS = {
     "susp_sex": COMPLAINT_SEXES,
 }
 
-# Columns hashed to seed each row's draws (the complaint id plus what tells repeats of an id apart).
+# Columns hashed to seed each row's draws, together with the number of the copy where a row repeats.
 DRAW_KEYS = ["cmplnt_num", "rpt_dt", "cmplnt_fr_dt", "cmplnt_fr_tm", "addr_pct_cd", "latitude", "longitude", "pd_desc"]
 
 
@@ -80,7 +80,7 @@ def silver_complaints(raw: DataFrame, seed: int = 0, with_flags: bool = False, i
     )
     if not impute:
         return typed.select(*SILVER_COMPLAINT_COLUMNS)
-    keys = [f"_key_{k}" for k in DRAW_KEYS]
-    imputed = impute_proportional(typed, DEMOGRAPHIC_DOMAINS, keys, UNKNOWN, seed, "_imputed" if with_flags else None)
+    keys = [*(f"_key_{k}" for k in DRAW_KEYS), "_copy"]
+    imputed = impute_proportional(number_copies(typed, "_copy"), DEMOGRAPHIC_DOMAINS, keys, UNKNOWN, seed, "_imputed" if with_flags else None)
     flags = [f"{c}_imputed" for c in DEMOGRAPHIC_DOMAINS] if with_flags else []
     return imputed.select(*SILVER_COMPLAINT_COLUMNS, *flags)

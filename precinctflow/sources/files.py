@@ -1,10 +1,9 @@
-"""File sources: CSV exports, JSON record arrays, workbooks, and landing them as bronze tables."""
+"""File sources: CSV exports, JSON record arrays, and landing them as bronze tables."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,14 +25,12 @@ def read_complaint_csv(spark: SparkSession, path: str, schema: str | None = None
 
     Fields equal to a standard missing-value token become NULL; '(null)'
     stays text.  Quoted text keeps commas and spaces.  Giving `schema` skips
-    the inference pass, which matters on large exports.
+    the inference pass, which matters on large exports; its columns are found
+    by name, and a value that does not fit its type is an error.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    raw = read_csv_text(spark, path)
     if schema:
-        raw = reader.schema(_string_schema(schema)).csv(path)
-    else:
-        raw = reader.option("inferSchema", False).csv(path)
-    raw = raw.toDF(*[snake_case(c) for c in raw.columns])
+        raw = raw.select(*[part.strip().split(" ", 1)[0] for part in schema.split(",")])
     cleaned = raw.select(*[nullify_tokens(c, CSV_NA_TOKENS).alias(c) for c in raw.columns])
     if schema:
         types = dict(part.strip().split(" ", 1) for part in schema.split(","))
@@ -41,13 +38,12 @@ def read_complaint_csv(spark: SparkSession, path: str, schema: str | None = None
     return _infer_types(cleaned)
 
 
-def _string_schema(ddl: str) -> StructType:
-    return StructType([StructField(p.strip().split(" ", 1)[0], StringType()) for p in ddl.split(",")])
-
-
 def _cast_text(name: str, kind: str) -> Column:
-    c = F.trim(F.col(name)) if kind != "string" else F.col(name)
-    return (c.try_cast(kind) if kind != "string" else c).alias(name)
+    if kind == "string":
+        return F.col(name)
+    text = F.trim(F.col(name))
+    misfit = F.raise_error(F.concat(F.lit(f"{name} is no {kind}: "), text)).cast(kind)
+    return F.coalesce(text.try_cast(kind), F.when(text.isNotNull(), misfit)).alias(name)
 
 
 def _infer_types(df: DataFrame) -> DataFrame:
@@ -124,15 +120,13 @@ def read_csv_text(spark: SparkSession, folder: str, multi_line: bool = True) ->
 
     `multi_line` keeps quoted line breaks inside one field, at the price of
     reading each file in one task; exports known to hold no line breaks in
-    fields can pass False so large files split across tasks.
+    fields can pass False so large files split across tasks.  Reading fails
+    on a file whose header differs from the first one's, so no value lands
+    under another column's name.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .csv(folder)
-    )
+    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
+    header = StructType([StructField(c, StringType()) for c in reader.csv(folder).columns])
+    raw = reader.schema(header).option("enforceSchema", False).csv(folder)
     return raw.toDF(*[snake_case(c) for c in raw.columns])
 
 
@@ -163,55 +157,3 @@ def land_folders(spark: SparkSession, sources: dict[str, str], bronze_root: str)
         name: land_csv_folder(spark, folder, f"{bronze_root.rstrip('/')}/{name}", batch_id)
         for name, folder in sources.items()
     }
-
-
-def workbook_header(files: DataFrame) -> list[str]:
-    """Normalised header row of the first workbook; only the header, not the file, reaches the driver."""
-    from precinctflow.sources.workbook import sheet_rows
-
-    def header(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            for content in pdf["content"]:
-                first = next(iter(sheet_rows(bytes(content))), [])
-                yield pd.DataFrame({"names": [[snake_case(str(h or "")) for h in first]]})
-
-    row = files.select("content").limit(1).mapInPandas(header, "names array<string>").first()
-    if row is None:
-        raise ValueError("no workbooks found")
-    return list(row["names"])
-
-
-def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read the first sheet of every .xlsx workbook under `path`, first row as header, all values as text.
-
-    Workbooks are parsed in parallel, one file per task, with `mapInPandas`.
-    `columns` fixes the output columns (normalised header names); by default
-    they are taken from the first workbook's header row.
-    """
-    from precinctflow.sources.workbook import sheet_rows
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    if columns is None:
-        columns = workbook_header(files)
-    names = list(columns)
-    schema = StructType([StructField(n, StringType()) for n in names] + [StructField("_source_file", StringType())])
-
-    def parse(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            for path_, content in zip(pdf["path"], pdf["content"]):
-                rows = list(sheet_rows(bytes(content)))
-                if not rows:
-                    continue
-                header = [snake_case(str(h or "")) for h in rows[0]]
-                index = {h: i for i, h in enumerate(header)}
-                out = {n: [r[index[n]] if n in index and index[n] < len(r) else None for r in rows[1:]] for n in names}
-                out["_source_file"] = [path_] * (len(rows) - 1)
-                yield pd.DataFrame(out, columns=[*names, "_source_file"])
-
-    return files.select("path", "content").mapInPandas(parse, schema)
-
-

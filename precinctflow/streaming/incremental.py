@@ -19,15 +19,14 @@ def silver_stops_stream(
     source: str,
     target: str,
     checkpoint: str,
-    file_glob: str | None = None,
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start cleaning Parquet stop files arriving under `source` into the silver table at `target`."""
-    schema = spark.read.parquet(source if not file_glob else f"{source.rstrip('/')}/{file_glob}").schema
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    """Start cleaning stops from the Parquet file or folder `source` into the silver table at `target`.
+
+    Files that a run with the same checkpoint has taken are not read again.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     cleaned = silver_stops(reader.parquet(source))

@@ -15,25 +15,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from precinctflow.sources.files import snake_case
+
 
 def csv_stream(spark: SparkSession, folder: str, columns: Sequence[str], max_files: int | None = None) -> DataFrame:
-    """Headered CSV files appearing in `folder`, every field as text, columns named `columns` in order."""
-    schema = StructType([StructField(c, StringType()) for c in columns])
+    """Headered CSV files appearing in `folder`, every field as text, with the given columns.
+
+    Columns are found by name in the header of the files present at the start.
+    A later file with another header fails the batch.
+    """
+    header = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(folder).columns
+    schema = StructType([StructField(c, StringType()) for c in header])
     reader = (
         spark.readStream.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.csv(folder)
+    named = {snake_case(c): F.col(f"`{c}`") for c in header}
+    return reader.csv(folder).select("_metadata", *[named[c].alias(c) for c in columns])
 
 
 def with_ingestion_columns(stream: DataFrame) -> DataFrame:
     """Add _raw_id, _extracted_at (the micro-batch time) and _meta (with the source file)."""
     source = F.col("_metadata.file_path")
-    business = stream.columns
+    business = [c for c in stream.columns if c != "_metadata"]
     return stream.select(
         F.sha2(
             F.concat_ws("|", source, F.col("_metadata.file_modification_time").cast("string"), F.uuid()), 256

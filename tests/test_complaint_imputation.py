@@ -4,6 +4,7 @@ import itertools
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from precinctflow import jobs
 from precinctflow.plans.complaints import DEMOGRAPHIC_DOMAINS, silver_complaints
@@ -86,3 +87,16 @@ def test_imputation_repeats_and_keeps_known_cells(spark, before):
         known_before = before[c][before[c] != UNKNOWN].value_counts().sort_index()
         known_after = a.loc[~a[f"{c}_imputed"], c].value_counts().sort_index()
         assert known_before.equals(known_after)
+
+
+def test_copies_of_a_complaint_draw_independently(spark):
+    raw = read_raw(spark, data_dir("sf0.01"), COMPLAINTS)
+    one = silver_complaints(raw, with_flags=True).where("susp_sex_imputed").select("cmplnt_num").first()[0]
+    row = raw.where(F.col("cmplnt_num") == one).limit(1)
+    many = raw.unionByName(row.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(2000)))).drop("_n"))
+    drawn = silver_complaints(many).where(F.col("cmplnt_num") == one).groupBy("susp_sex").count().collect()
+    again = silver_complaints(many.repartition(7)).where(F.col("cmplnt_num") == one).groupBy("susp_sex").count().collect()
+    assert sorted(drawn) == sorted(again) and len(drawn) == 2
+    known = raw.where(F.col("susp_sex").isin("M", "F")).groupBy("susp_sex").count().collect()
+    share = {r.susp_sex: r["count"] / sum(x["count"] for x in known) for r in known}
+    assert all(abs(r["count"] / 2001 - share[r.susp_sex]) < 0.08 for r in drawn)

@@ -1,7 +1,5 @@
 """Table publishing, the full refresh, streaming jobs and file sources."""
 
-import io
-import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,12 +12,13 @@ from precinctflow.session import run_folder
 from precinctflow.sources.files import (
     land_csv_folder,
     read_complaint_csv,
+    read_csv_text,
     read_json_records,
-    read_workbooks,
     snake_case,
 )
 from precinctflow.sources.store import promote, publish, read_published, register_views
 from precinctflow.sources.tables import read_raw
+from precinctflow.jobs import silver_stops_incremental
 from precinctflow.streaming.incremental import silver_stops_stream
 from precinctflow.streaming.landing import land_csv_stream
 from tests.compare import data_dir
@@ -143,39 +142,24 @@ def test_json_arrays_are_flattened(spark, tmp_path):
     assert got == [("1", "01/02/2020", None), ("2", None, None), ("3", "x", "10:00:00")]
 
 
-def _xlsx(rows):
-    # A minimal workbook written by hand: shared strings, one sparse cell, a number.
-    shared = ["NAME", "AGE", "alpha", "beta"]
-    sheet_rows = []
-    for r, cells in enumerate(rows, start=1):
-        xml = []
-        for c, v in enumerate(cells):
-            if v is None:
-                continue
-            ref = f"{'AB'[c]}{r}"
-            if isinstance(v, str):
-                xml.append(f'<c r="{ref}" t="s"><v>{shared.index(v)}</v></c>')
-            else:
-                xml.append(f'<c r="{ref}"><v>{v}</v></c>')
-        sheet_rows.append(f'<row r="{r}">{"".join(xml)}</row>')
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
-        z.writestr(
-            "xl/_rels/workbook.xml.rels",
-            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>',
-        )
-        z.writestr("xl/sharedStrings.xml", f'<sst {ns}>' + "".join(f"<si><t>{s}</t></si>" for s in shared) + "</sst>")
-        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{''.join(sheet_rows)}</sheetData></worksheet>")
-    return buf.getvalue()
-
-
-def test_workbooks_are_read_in_parallel(spark, tmp_path):
-    (tmp_path / "one.xlsx").write_bytes(_xlsx([["NAME", "AGE"], ["alpha", 31], [None, 7]]))
-    (tmp_path / "two.xlsx").write_bytes(_xlsx([["NAME", "AGE"], ["beta", None]]))
-    df = read_workbooks(spark, str(tmp_path))
-    got = sorted(((r.name, r.age) for r in df.collect()), key=str)
-    assert got == sorted([("alpha", "31"), (None, "7"), ("beta", None)], key=str)
+def test_csv_columns_never_change_places(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("A,B\n1,2\n")
+    assert read_csv_text(spark, str(tmp_path)).first().asDict() == {"a": "1", "b": "2"}
+    (tmp_path / "b.csv").write_text("B,A\n2,1\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv_text(spark, str(tmp_path)).collect()
+
+
+def test_misfits_in_a_typed_csv_are_errors(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("B,A\nx,123H1\n")
+    with pytest.raises(Exception, match="a is no bigint: 123H1"):
+        read_complaint_csv(spark, str(tmp_path), "a bigint, b string").collect()
+
+
+def test_stop_stream_reads_a_folder_and_resumes(spark):
+    raw = read_raw(spark, data_dir("sf0.001"), STOPS)
+    base, target = run_folder(spark, "test-stops"), run_folder(spark, "test-silver")
+    raw.repartition(4).write.parquet(f"{base}/{STOPS}.parquet")
+    assert multiset(silver_stops_incremental(spark, base, target)) == multiset(silver_stops(raw))
+    raw.limit(10).write.mode("append").parquet(f"{base}/{STOPS}.parquet")
+    assert silver_stops_incremental(spark, base, target).count() == silver_stops(raw).count() + 10

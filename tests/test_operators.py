@@ -33,7 +33,7 @@ def test_skew_join_equals_all_matching_pairs(spark, pairs_per_task):
     right = [(rng.choice(["hot"] * 5 + ["a", "c", None]), f"r{i % 7}") for i in range(40)]
     ldf = spark.createDataFrame(left, "k string, lv int")
     rdf = spark.createDataFrame(right, "k2 string, rv string")
-    out = skew_join(ldf, rdf, "k", "k2", pairs_per_task=pairs_per_task, max_splits=16)
+    out = skew_join(ldf, rdf, "k", "k2", pairs_per_task=pairs_per_task)
     assert out.columns == ["k", "lv", "k2", "rv"]
     assert sorted(tuple(r) for r in out.collect()) == brute_join(left, right, 0, 0)
 
@@ -43,8 +43,10 @@ def test_hot_key_is_split_across_tasks(spark):
     left = spark.range(3000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"))
     right = spark.range(900).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k2"))
     plan = {r._key: r for r in split_plan(left, right, "k", "k2", pairs_per_task=10_000).collect()}
-    assert plan["hot"]._splits == 30 and plan["hot"]._split_left
-    assert all(r._splits == 1 for k, r in plan.items() if k != "hot")
+    # 300,000 pairs make about 30 cells, and no task reads all hot rows of either side.
+    assert plan["hot"]._left_splits >= 8 and plan["hot"]._right_splits >= 3
+    assert plan["hot"]._left_splits * plan["hot"]._right_splits <= 45
+    assert all(r._left_splits == r._right_splits == 1 for k, r in plan.items() if k != "hot")
     joined = skew_join(left, right, "k", "k2", pairs_per_task=10_000)
     assert joined.count() == 1000 * 300 + sum(1 for i in range(900) if i % 3 and i < 3000 and i % 3)
 
@@ -166,6 +168,12 @@ def test_approximate_modes_stay_close(spark):
     assert filled == 2001
 
 
+def test_crosstab_takes_any_label(spark):
+    rows = [("a.b", "Firearm"), ("a.b", "FIREARM"), ("c`d", "Phys. Force"), ("c`d", "Phys. Force"), (None, "x")]
+    found = crosstab_long(spark.createDataFrame(rows, "r string, c string"), "r", "c").collect()
+    assert len(found) == 6 and sum(r["count"] for r in found) == 4 and ("c`d", "Phys. Force", 2) in map(tuple, found)
+
+
 def test_crosstab_includes_zero_pairs(spark):
     df = spark.createDataFrame([("A", "x"), ("A", "y"), ("B", "x"), (None, "z"), ("C", None)], "r string, c string")
     got = sorted(tuple(r) for r in crosstab_long(df, "r", "c").collect())

@@ -16,7 +16,7 @@ right_rows = st.lists(st.tuples(keys, st.integers(0, 3)), max_size=25)
 def test_skew_join_equals_brute_force(spark, left, right, pairs):
     ldf = spark.createDataFrame(left, "k string, a int")
     rdf = spark.createDataFrame(right, "k2 string, b int")
-    got = sorted(tuple(r) for r in skew_join(ldf, rdf, "k", "k2", pairs_per_task=pairs, max_splits=4).collect())
+    got = sorted(tuple(r) for r in skew_join(ldf, rdf, "k", "k2", pairs_per_task=pairs).collect())
     want = sorted((lk, a, rk, b) for lk, a in left for rk, b in right if lk is not None and lk == rk)
     assert got == want
 
