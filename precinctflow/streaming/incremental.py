@@ -26,7 +26,11 @@ def silver_stops_stream(
 
     Files that a run with the same checkpoint has taken are not read again.
     """
+    source = source.rstrip("/")
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if "*" not in source:
+        # As a pattern that only the path itself matches, the source may be a file as well as a folder.
+        source = f"{source[:-1]}[{source[-1]}]"
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     cleaned = silver_stops(reader.parquet(source))
