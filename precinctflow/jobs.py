@@ -1,8 +1,9 @@
-"""Runnable jobs: each takes a SparkSession and the folder holding the raw tables.
+"""Runnable jobs: each takes a SparkSession and the folder holding the tables.
 
-Every job reads whole raw tables (`<base>/<table>.parquet`) and returns a
-lazy DataFrame; nothing is collected.  The layer tables a report needs are
-rebuilt inside its plan, so each job runs on its own.
+The folder holds either raw tables (`<base>/<table>.parquet`) or what
+`medallion_refresh` published.  From raw tables, the layer tables a report
+needs are built inside its plan, so each job runs on its own; from published
+ones they are read as they are, and nothing is cleaned again.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from precinctflow.schemas import (
     STOPS,
 )
 from precinctflow.session import run_folder
+from precinctflow.sources.store import published_or_built
 from precinctflow.sources.tables import read_raw
 from precinctflow.streaming.incremental import silver_stops_stream
 
@@ -58,37 +60,51 @@ COMPLAINT_SEED = 0
 
 def silver_precincts(spark: SparkSession, base: str) -> DataFrame:
     """Precinct-to-neighborhoods mapping without ingestion columns."""
-    return silver.silver_precincts(read_raw(spark, base, PRECINCTS))
+    return published_or_built(
+        spark, base, "silver", "precincts", lambda: silver.silver_precincts(read_raw(spark, base, PRECINCTS))
+    )
 
 
 def silver_shootings(spark: SparkSession, base: str) -> DataFrame:
     """Shooting victim rows cleaned into the silver shootings table."""
-    return silver.silver_shootings(read_raw(spark, base, SHOOTINGS))
+    return published_or_built(
+        spark, base, "silver", "shootings", lambda: silver.silver_shootings(read_raw(spark, base, SHOOTINGS))
+    )
 
 
 def silver_stops(spark: SparkSession, base: str) -> DataFrame:
     """Stop records cleaned into the silver stops table."""
-    return silver.silver_stops(read_raw(spark, base, STOPS))
+    return published_or_built(
+        spark, base, "silver", "stops", lambda: silver.silver_stops(read_raw(spark, base, STOPS))
+    )
 
 
 def silver_force_incidents(spark: SparkSession, base: str) -> DataFrame:
     """Use-of-force incidents cleaned into silver."""
-    return silver.silver_force_incidents(read_raw(spark, base, FORCE_INCIDENTS))
+    return published_or_built(
+        spark, base, "silver", "force_incidents", lambda: silver.silver_force_incidents(read_raw(spark, base, FORCE_INCIDENTS))
+    )
 
 
 def silver_force_subjects(spark: SparkSession, base: str) -> DataFrame:
     """Use-of-force subjects cleaned into silver."""
-    return silver.silver_force_subjects(read_raw(spark, base, FORCE_SUBJECTS))
+    return published_or_built(
+        spark, base, "silver", "force_subjects", lambda: silver.silver_force_subjects(read_raw(spark, base, FORCE_SUBJECTS))
+    )
 
 
 def silver_complaints(spark: SparkSession, base: str) -> DataFrame:
     """Complaints cleaned, with unknown demographics imputed by seeded proportional draws."""
-    return build_silver_complaints(read_raw(spark, base, COMPLAINTS), COMPLAINT_SEED)
+    return published_or_built(
+        spark, base, "silver", "complaints", lambda: build_silver_complaints(read_raw(spark, base, COMPLAINTS), COMPLAINT_SEED)
+    )
 
 
 def _complaints_fixed(spark: SparkSession, base: str) -> DataFrame:
     """Silver complaints for reports that never read the imputed demographic columns."""
-    return build_silver_complaints(read_raw(spark, base, COMPLAINTS), COMPLAINT_SEED, impute=False)
+    return published_or_built(
+        spark, base, "silver", "complaints", lambda: build_silver_complaints(read_raw(spark, base, COMPLAINTS), COMPLAINT_SEED, impute=False)
+    )
 
 
 def complaints_offense_conform(spark: SparkSession, base: str) -> DataFrame:
@@ -98,17 +114,23 @@ def complaints_offense_conform(spark: SparkSession, base: str) -> DataFrame:
 
 def gold_force_combined(spark: SparkSession, base: str) -> DataFrame:
     """Silver force incidents joined to their subjects."""
-    return gold.gold_force_combined(silver_force_incidents(spark, base), silver_force_subjects(spark, base))
+    return published_or_built(
+        spark, base, "gold", "force_combined", lambda: gold.gold_force_combined(silver_force_incidents(spark, base), silver_force_subjects(spark, base))
+    )
 
 
 def gold_precincts(spark: SparkSession, base: str) -> DataFrame:
     """Silver precincts published unchanged."""
-    return silver_precincts(spark, base)
+    return published_or_built(
+        spark, base, "gold", "precincts", lambda: silver_precincts(spark, base)
+    )
 
 
 def gold_shootings(spark: SparkSession, base: str) -> DataFrame:
     """Silver shootings published unchanged."""
-    return silver_shootings(spark, base)
+    return published_or_built(
+        spark, base, "gold", "shootings", lambda: silver_shootings(spark, base)
+    )
 
 
 def force_enriched(spark: SparkSession, base: str) -> DataFrame:
@@ -118,12 +140,16 @@ def force_enriched(spark: SparkSession, base: str) -> DataFrame:
 
 def explore_force(spark: SparkSession, base: str) -> DataFrame:
     """Exploration-path force data (complete incidents joined to median-filled subjects)."""
-    return build_explore_force(read_raw(spark, base, FORCE_INCIDENTS), read_raw(spark, base, FORCE_SUBJECTS))
+    return published_or_built(
+        spark, base, "explore", "force", lambda: build_explore_force(read_raw(spark, base, FORCE_INCIDENTS), read_raw(spark, base, FORCE_SUBJECTS))
+    )
 
 
 def explore_stops_full(spark: SparkSession, base: str) -> DataFrame:
     """Exploration-path stops with every business column kept."""
-    return build_explore_stops(read_raw(spark, base, STOPS))
+    return published_or_built(
+        spark, base, "explore", "stops", lambda: build_explore_stops(read_raw(spark, base, STOPS))
+    )
 
 
 def explore_stops(spark: SparkSession, base: str) -> DataFrame:
@@ -552,15 +578,23 @@ def complaints_report_delay(spark: SparkSession, base: str) -> DataFrame:
 
 
 def medallion_refresh(
-    spark: SparkSession, base: str, root: str | None = None, with_links: bool = False, quarantine: bool = False
+    spark: SparkSession,
+    base: str,
+    root: str | None = None,
+    with_links: bool = False,
+    with_reports: bool = False,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Rebuild all silver and gold tables from the raw tables; one row per table.
 
     The tables are published under `root`, where a later run replaces them;
-    without it, under a new folder of the shared one.
+    without it, under a new folder of the shared one.  With `with_reports`,
+    `root` can then stand in for `base` in every report of this module.
     """
     bronze = {name: read_raw(spark, base, name) for name in (STOPS, SHOOTINGS, FORCE_INCIDENTS, FORCE_SUBJECTS, PRECINCTS)}
-    return run_refresh(spark, bronze, root or run_folder(spark, "medallion_refresh"), with_links, quarantine)
+    if with_reports:
+        bronze[COMPLAINTS] = read_raw(spark, base, COMPLAINTS)
+    return run_refresh(spark, bronze, root or run_folder(spark, "medallion_refresh"), with_links, with_reports, quarantine)
 
 
 def silver_stops_incremental(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

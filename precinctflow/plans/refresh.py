@@ -2,19 +2,26 @@
 
 Each table is published as a new version (see `precinctflow.sources.store`),
 so a rerun gives the same rows, and a run that stops or fails leaves the
-previously published tables intact and readable.  Gold tables read the
-published silver versions, which also cuts the lineage between layers.
+previously published tables intact and readable.  Gold tables read the silver
+versions of the same run, which also cuts the lineage between layers.  Tables
+that do not depend on each other are written side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from precinctflow.plans import gold, quality, silver
-from precinctflow.schemas import FORCE_INCIDENTS, FORCE_SUBJECTS, PRECINCTS, SHOOTINGS, STOPS
-from precinctflow.sources.store import new_version, publish, read_published
+from precinctflow.plans.complaints import silver_complaints
+from precinctflow.plans.explore import explore_force, explore_stops
+from precinctflow.schemas import COMPLAINTS, FORCE_INCIDENTS, FORCE_SUBJECTS, PRECINCTS, SHOOTINGS, STOPS
+from precinctflow.sources.store import new_version, publish, version_path
+
+Step = tuple[str, str, Callable[[], DataFrame]]
 
 
 def medallion_refresh(
@@ -22,50 +29,56 @@ def medallion_refresh(
     bronze: dict[str, DataFrame],
     root: str,
     with_links: bool = False,
+    with_reports: bool = False,
     quarantine: bool = False,
 ) -> DataFrame:
     """Publish five silver and three gold tables (and, when asked, the six gold links); one row per table.
 
     Stops before writing anything when a landed table fails the schema check.
+    With `with_reports`, silver complaints and the two exploration tables are
+    published too, so that every report can be made from published tables.
     With `quarantine`, the raw rows that silver cleaning removes are also
     published as `quarantine.rejected_rows`, so nothing disappears silently.
     Returns (layer, table_name, row_count).
     """
     quality.require_schemas(spark, bronze)
     version = new_version()
-    written: list[tuple[str, str, int]] = []
 
-    def step(layer: str, name: str, build: Callable[[], DataFrame]) -> None:
-        written.append((layer, name, publish(build(), root, layer, name, version)))
+    def write(step: Step) -> tuple[str, str, int]:
+        layer, name, build = step
+        return layer, name, publish(build(), root, layer, name, version)
+
+    def write_all(steps: list[Step]) -> list[tuple[str, str, int]]:
+        with ThreadPoolExecutor(len(steps)) as pool:
+            running = [pool.submit(inheritable_thread_target(write), step) for step in steps]
+            return [done.result() for done in running]
 
     def read(layer: str, name: str) -> DataFrame:
-        return read_published(spark, root, layer, name)
+        return spark.read.parquet(version_path(root, layer, name, version))
 
-    step("silver", "precincts", lambda: silver.silver_precincts(bronze[PRECINCTS]))
-    step("silver", "shootings", lambda: silver.silver_shootings(bronze[SHOOTINGS]))
-    step("silver", "stops", lambda: silver.silver_stops(bronze[STOPS]))
-    step("silver", "force_incidents", lambda: silver.silver_force_incidents(bronze[FORCE_INCIDENTS]))
-    step("silver", "force_subjects", lambda: silver.silver_force_subjects(bronze[FORCE_SUBJECTS]))
+    cleaned: list[Step] = [
+        ("silver", "precincts", lambda: silver.silver_precincts(bronze[PRECINCTS])),
+        ("silver", "shootings", lambda: silver.silver_shootings(bronze[SHOOTINGS])),
+        ("silver", "stops", lambda: silver.silver_stops(bronze[STOPS])),
+        ("silver", "force_incidents", lambda: silver.silver_force_incidents(bronze[FORCE_INCIDENTS])),
+        ("silver", "force_subjects", lambda: silver.silver_force_subjects(bronze[FORCE_SUBJECTS])),
+    ]
+    if with_reports:
+        cleaned += [
+            ("silver", "complaints", lambda: silver_complaints(bronze[COMPLAINTS])),
+            ("explore", "force", lambda: explore_force(bronze[FORCE_INCIDENTS], bronze[FORCE_SUBJECTS])),
+            ("explore", "stops", lambda: explore_stops(bronze[STOPS])),
+        ]
     if quarantine:
-        step(
-            "quarantine",
-            "rejected_rows",
-            lambda: silver.rejected_rows(bronze[STOPS], bronze[FORCE_INCIDENTS], STOPS, FORCE_INCIDENTS),
-        )
-    step(
-        "gold",
-        "force_combined",
-        lambda: gold.gold_force_combined(read("silver", "force_incidents"), read("silver", "force_subjects")),
-    )
-    step("gold", "precincts", lambda: read("silver", "precincts"))
-    step("gold", "shootings", lambda: read("silver", "shootings"))
+        rejected = lambda: silver.rejected_rows(bronze[STOPS], bronze[FORCE_INCIDENTS], STOPS, FORCE_INCIDENTS)
+        cleaned.append(("quarantine", "rejected_rows", rejected))
+    written = write_all(cleaned)
+    written += write_all([
+        ("gold", "force_combined", lambda: gold.gold_force_combined(read("silver", "force_incidents"), read("silver", "force_subjects"))),
+        ("gold", "precincts", lambda: read("silver", "precincts")),
+        ("gold", "shootings", lambda: read("silver", "shootings")),
+    ])
     if with_links:
-        for name, *_ in gold.GOLD_LINKS:
-            step(
-                "gold",
-                name,
-                lambda name=name: gold.link_by_name(
-                    name, read("silver", "shootings"), read("gold", "force_combined"), read("silver", "stops")
-                ),
-            )
+        sources = read("silver", "shootings"), read("gold", "force_combined"), read("silver", "stops")
+        written += [write(("gold", name, lambda name=name: gold.link_by_name(name, *sources))) for name, *_ in gold.GOLD_LINKS]
     return spark.createDataFrame(written, "layer string, table_name string, row_count bigint")

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def version_path(root: str, layer: str, name: str, version: str) -> str:
+    """The folder of one version of a table."""
+    return f"{root}/{layer}/{name}/{version}"
+
+
 def publish(df: DataFrame, root: str, layer: str, name: str, version: str | None = None) -> int:
     """Write `df` as a new version of `layer.name` and mark it published; returns its row count.
 
@@ -28,7 +35,7 @@ def publish(df: DataFrame, root: str, layer: str, name: str, version: str | None
     """
     spark = df.sparkSession
     version = version or new_version()
-    path = f"{root}/{layer}/{name}/{version}"
+    path = version_path(root, layer, name, version)
     df.write.mode("errorifexists").parquet(path)
     rows = spark.read.parquet(path).count()
     marker = spark.createDataFrame([(version, path, rows)], "version string, path string, row_count bigint")
@@ -57,6 +64,22 @@ def read_published(spark: SparkSession, root: str, layer: str, name: str) -> Dat
     return spark.read.parquet(latest["path"])
 
 
+def is_published(spark: SparkSession, root: str) -> bool:
+    """Whether tables were published under `root`."""
+    try:
+        published_versions(spark, root)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def published_or_built(spark: SparkSession, base: str, layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The newest `layer.name` when `base` holds published tables, else `build()`."""
+    return read_published(spark, base, layer, name) if is_published(spark, base) else build()
+
+
 def promote(spark: SparkSession, root: str, name: str, source_layer: str, target_layer: str) -> int:
     """Publish the newest `source_layer.name` unchanged as a new version of `target_layer.name`."""
     return publish(read_published(spark, root, source_layer, name), root, target_layer, name)
