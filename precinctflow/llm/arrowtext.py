@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from precinctflow.session import run_folder
 
 SLICE_BYTES = 4 << 20
+#: Bytes of text worked on at once where the result does not depend on it; work arrays take many times as much.
+WORK_BYTES = 1 << 20
 
 
 def materialize(df: DataFrame, job: str) -> DataFrame:

@@ -28,7 +28,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinctflow.llm.arrowtext import flat_bytes, slices
+from precinctflow.llm.arrowtext import WORK_BYTES, flat_bytes, slices
 
 #: Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,7 +119,7 @@ class ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text."""
-        for first, last in slices(texts):
+        for first, last in slices(texts, WORK_BYTES):
             data, offsets = flat_bytes(texts[first:last])
             if not len(data):
                 yield from (np.zeros(0, np.int32) for _ in range(first, last))

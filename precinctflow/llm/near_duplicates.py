@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinctflow.llm.arrowtext import materialize
+from precinctflow.llm.arrowtext import WORK_BYTES, materialize
 from precinctflow.llm.components import components
 from precinctflow.llm.digests import digests, running_sums
 from precinctflow.llm.key_counts import Block, count_keys, levels_of, open_block, store_blocks
@@ -50,18 +50,29 @@ NODES = "doc_id bigint, node string, n_shingles bigint, prefix array<bigint>, pl
 
 
 def shingle_sets(block: Block, width: int) -> Iterator[np.ndarray]:
-    """The ascending distinct shingle hashes of each document."""
-    data = LOWER[block.data]
+    """The ascending distinct shingle hashes of each document, worked out for a few documents at a time."""
+    first, count = 0, len(block.offsets) - 1
+    while first < count:
+        begin = block.offsets[first]
+        last = max(first + 1, int(np.searchsorted(block.offsets, begin + WORK_BYTES, "right")) - 1)
+        offsets = block.offsets[first : last + 1]
+        yield from sets_of(block.data[begin : offsets[-1]], offsets - begin, width)
+        first = last
+
+
+def sets_of(text: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """The shingle sets of documents text[offsets[i]:offsets[i + 1]]."""
+    data = LOWER[text]
     blank = BLANK[data]
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = blank[1:] != blank[:-1]
-    edge[block.offsets] = True
+    edge[offsets] = True
     edges = np.flatnonzero(edge) if len(data) else np.zeros(1, np.int64)
     begins, ends = edges[:-1], edges[1:]
     solid = ~blank[begins]
     begins, ends = begins[solid], ends[solid]
     words = digests(running_sums(data), begins, ends)
-    bounds = np.searchsorted(begins, block.offsets)
+    bounds = np.searchsorted(begins, offsets)
     runs = mix(words[: max(0, len(words) - width + 1)], 1)
     for k in range(1, width):
         runs = mix(runs ^ words[k : len(words) - width + 1 + k], 1 + k)

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from precinctflow.llm.arrowtext import flat_bytes, slices
+from precinctflow.llm.arrowtext import WORK_BYTES, flat_bytes, slices
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -57,7 +57,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text; a null text has none."""
-        for first, last in slices(texts):
+        for first, last in slices(texts, WORK_BYTES):
             part = texts[first:last]
             raw, offsets = flat_bytes(part)
             data = LOWER[raw]
