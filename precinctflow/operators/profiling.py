@@ -114,21 +114,16 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     )
 
 
-def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of non-NULL distinct values per column.
+def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, precision: int = 13) -> DataFrame:
+    """HyperLogLog estimate of non-NULL distinct values per column.
 
-    Values are unpivoted and sketched per column name, so each task keeps one
-    small sketch per column and only sketches are shuffled.  rsd 0.01 keeps
-    the error well inside 5% at four standard deviations.
+    One aggregate row holds a sketch per column, so rows are neither
+    multiplied nor shuffled.  `precision` 13 gives a standard error near 1%.
     """
     cols = list(df.columns if cols is None else cols)
-    est = unpivot_text(df, cols).groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).alias("approx_distinct")
-    )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return names.join(est, "column_name", "left").select(
-        "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct")
-    )
+    sketch = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(F.col(_quote(c)).cast("string"), precision))
+    row = df.agg(*[F.coalesce(sketch(c), F.lit(0)).alias(f"{i}__approx_distinct") for i, c in enumerate(cols)])
+    return long_form(row, cols, ["approx_distinct"])
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], dropna: bool = False) -> DataFrame:

@@ -50,7 +50,7 @@ def medallion_refresh(
 
     def write_all(steps: list[Step]) -> list[tuple[str, str, int]]:
         with ThreadPoolExecutor(len(steps)) as pool:
-            running = [pool.submit(inheritable_thread_target(write), step) for step in steps]
+            running = [pool.submit(inheritable_thread_target(spark)(write), step) for step in steps]
             return [done.result() for done in running]
 
     def read(layer: str, name: str) -> DataFrame:

@@ -72,6 +72,16 @@ def test_refresh_quarantines_rejected_rows(spark):
     assert rejected + silver_rows == bronze[STOPS].count() + bronze[FORCE_INCIDENTS].count()
 
 
+def test_reports_are_the_same_from_published_tables(spark):
+    base, root = data_dir("sf0.001"), run_folder(spark, "test-reports")
+    written = jobs.medallion_refresh(spark, base, root, with_reports=True)
+    assert written.count() == 11
+    for job in (jobs.weapons_top_neighborhoods, jobs.frisks_by_race, jobs.force_age_histogram, jobs.offense_by_victim_age):
+        published = job(spark, root)
+        assert multiset(published) == multiset(job(spark, base))
+        assert published.inputFiles() and all(f"/{root.split('/')[-1]}/" in file for file in published.inputFiles())
+
+
 def test_refresh_stops_on_schema_problem(spark):
     base = data_dir("sf0.001")
     bronze = {n: read_raw(spark, base, n) for n in LANDED}
