@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinctflow.llm.arrowtext import crc_fold, hash_sample
+from precinctflow.llm.arrowtext import WORK_BYTES, crc_fold, hash_sample, slices
 
 BUCKETS = 1 << 15
 ORDERS = (2, 3)
@@ -137,7 +137,11 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column |
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def detect(texts: pa.Array) -> pa.Array:
-        langs, scores = identify(texts.to_pylist(), shared.value)
+        langs, scores = [], []
+        for first, last in slices(texts, WORK_BYTES):
+            found = identify(texts[first:last].to_pylist(), shared.value)
+            langs += found[0]
+            scores += found[1]
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return detect

@@ -161,6 +161,12 @@ class Groups:
         return item
 
 
+def common_values(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values two sets share; both are in one order, so a stable sort only merges them."""
+    both = np.sort(np.concatenate((a, b)), kind="stable")
+    return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
 def verified_links(
     sizes: list[int], parts: list[int], prefixes: list[list[int]], places: list[list[int]], sets: list[np.ndarray], percent: int
 ) -> Iterator[tuple[int, int]]:
@@ -170,8 +176,8 @@ def verified_links(
     """
     order = sorted(range(len(sizes)), key=sizes.__getitem__)
     groups, index = Groups(len(sizes)), {}
-    spread = np.array([np.bincount((s.view(np.uint64) >> np.uint64(60)).astype(int), minlength=RANGES) for s in sets])
-    members = [frozenset(s.tolist()) for s in sets]
+    sets = [s.view(np.uint64) for s in sets]
+    spread = np.array([np.bincount((s >> np.uint64(60)).astype(int), minlength=RANGES) for s in sets])
     crossing = len(set(parts)) > 1
     for x in order:
         size, first_common = sizes[x], {}
@@ -191,7 +197,7 @@ def verified_links(
         for y, overlap in zip(candidates[fits].tolist(), least[fits].tolist(), strict=True):
             if crossing and parts[x] == parts[y] or groups.top(x) == groups.top(y):
                 continue
-            if len(members[x] & members[y]) >= overlap:
+            if common_values(sets[x], sets[y]) >= overlap:
                 groups.up[groups.top(x)] = groups.top(y)
                 yield x, y
 
