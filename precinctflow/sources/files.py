@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,30 +131,44 @@ def read_csv_text(spark: SparkSession, folder: str, multi_line: bool = True) ->
     return raw.toDF(*[snake_case(c) for c in raw.columns])
 
 
-def land_csv_folder(
-    spark: SparkSession, folder: str, target: str, batch_id: str | None = None, multi_line: bool = True
-) -> DataFrame:
-    """Land one folder of CSV files as rows appended to the bronze table at `target`.
+def land_rows(raw: DataFrame, target: str, batch_id: str | None = None) -> DataFrame:
+    """Add rows read from files to the bronze table at `target`, and return them as landed.
 
     Rows are written with their ingestion columns first and business columns
-    as exact text.  Earlier landed rows are never rewritten.  Returns the
-    rows landed by this call.
+    as exact text.  Each batch has its own partition folder, so earlier rows
+    are neither rewritten nor read, and landing a batch id twice is an error.
     """
     batch_id = batch_id or uuid.uuid4().hex
     now = datetime.now(timezone.utc)
-    raw = read_csv_text(spark, folder, multi_line)
-    business = raw.columns
     landed = raw.withColumns(ingestion_columns(batch_id, now)).select(
-        "_raw_id", "_extracted_at", "_meta", *business
+        "_raw_id", "_extracted_at", "_meta", *[F.col(f"`{c}`") for c in raw.columns]
     )
-    landed.write.mode("append").parquet(target)
-    return spark.read.parquet(target).where(F.get_json_object("_meta", "$.batch_id") == batch_id)
+    folder = f"{target.rstrip('/')}/batch_id={batch_id}"
+    landed.write.parquet(folder)
+    return raw.sparkSession.read.schema(landed.schema).parquet(folder)
+
+
+def land_csv_folder(
+    spark: SparkSession, folder: str, target: str, batch_id: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Land one folder of headered CSV files as a batch of the bronze table at `target`."""
+    return land_rows(read_csv_text(spark, folder, multi_line), target, batch_id)
+
+
+def land_json_folder(
+    spark: SparkSession, folder: str, target: str, batch_id: str | None = None, schema: StructType | str | None = None
+) -> DataFrame:
+    """Land one folder of JSON files, each an array of records, as a batch of the bronze table at `target`."""
+    raw = read_json_records(spark, folder, schema)
+    return land_rows(raw.toDF(*[snake_case(c) for c in raw.columns]), target, batch_id)
 
 
-def land_folders(spark: SparkSession, sources: dict[str, str], bronze_root: str) -> dict[str, DataFrame]:
-    """Land each source folder as its own bronze table `<bronze_root>/<name>` in one batch."""
+def land_folders(
+    spark: SparkSession, sources: dict[str, str], bronze_root: str, land: Callable[..., DataFrame] = land_csv_folder
+) -> dict[str, DataFrame]:
+    """Land each source folder as its own bronze table `<bronze_root>/<name>` in one batch; `land` reads their format."""
     batch_id = uuid.uuid4().hex
     return {
-        name: land_csv_folder(spark, folder, f"{bronze_root.rstrip('/')}/{name}", batch_id)
+        name: land(spark, folder, f"{bronze_root.rstrip('/')}/{name}", batch_id)
         for name, folder in sources.items()
     }

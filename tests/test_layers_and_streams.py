@@ -11,6 +11,8 @@ from precinctflow.schemas import FORCE_INCIDENTS, FORCE_SUBJECTS, PRECINCTS, SHO
 from precinctflow.session import run_folder
 from precinctflow.sources.files import (
     land_csv_folder,
+    land_folders,
+    land_json_folder,
     read_complaint_csv,
     read_csv_text,
     read_json_records,
@@ -130,6 +132,26 @@ def test_csv_landing_batch_and_stream(spark):
     assert multiset(streamed.drop("_raw_id", "_extracted_at", "_meta")) == multiset(raw)
 
 
+def test_json_and_csv_copies_land_the_same_rows(spark):
+    folder = run_folder(spark, "test-landing-json")
+    raw = read_raw(spark, data_dir("sf0.001"), FORCE_INCIDENTS).drop("_raw_id", "_extracted_at", "_meta")
+    headed = raw.toDF(*[c.upper().replace("_", " ") for c in raw.columns])
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    headed.write.options(**exact).csv(f"{folder}/csv")
+    arrays = headed.groupBy(F.pmod(F.hash(*[F.col(f"`{c}`") for c in headed.columns]), F.lit(3)).alias("file")).agg(
+        F.to_json(F.collect_list(F.struct(*[F.col(f"`{c}`") for c in headed.columns]))).alias("value")
+    )
+    arrays.write.partitionBy("file").text(f"{folder}/json")
+    from_csv = land_csv_folder(spark, f"{folder}/csv", f"{folder}/bronze/force", "first")
+    from_json = land_folders(spark, {"force": f"{folder}/json/*"}, f"{folder}/bronze", land_json_folder)["force"]
+    assert from_json.columns[:3] == from_csv.columns[:3] == ["_raw_id", "_extracted_at", "_meta"]
+    assert multiset(from_json.select(raw.columns)) == multiset(from_csv.select(raw.columns)) == multiset(raw)
+    both = spark.read.parquet(f"{folder}/bronze/force")
+    assert both.select("_raw_id").distinct().count() == 2 * raw.count()
+    with pytest.raises(Exception, match="(?i)already exists"):
+        land_csv_folder(spark, f"{folder}/csv", f"{folder}/bronze/force", "first")
+
+
 def test_snake_case_headers():
     assert snake_case(" TRI INCIDENT NUMBER ") == "tri_incident_number"
     assert snake_case("New Georeferenced Column") == "new_georeferenced_column"
