@@ -25,12 +25,13 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
+    Near copies have at least four fifths of their five-word shingles in common.
     Rows are told apart by a hash of id and text, so ids may repeat; of rows
     equal in both, one stays.
     """
     key = F.xxhash64("doc_id", "text")
     ids = docs.select(key.alias("key"), F.col("doc_id").alias("id"))
-    groups = near_duplicates.near_duplicate_groups(docs.select(key.alias("doc_id"), "text"))
+    groups = near_duplicates.near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), width=5, percent=80)
     first = groups.join(ids.distinct(), groups["doc_id"] == F.col("key")).groupBy("component_id").agg(
         F.min(F.struct("id", "key"))["key"].alias("kept_key")
     )
