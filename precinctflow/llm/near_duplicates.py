@@ -14,6 +14,7 @@ shingles reaches a threshold.  The join is exact:
    place of the first common shingle, and by how both sets spread over ranges
    of hash values.  It verifies a remaining pair once, unless verified links
    already connect it: the groups stay the same, and pairs are never listed.
+   To count the links of each set, it verifies every remaining pair.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
 case.  A text of one or two words is one shingle; null texts and texts without
@@ -130,7 +131,7 @@ def nodes_with_prefixes(blocks: DataFrame, width: int, percent: int) -> DataFram
 
 
 def tasks_of(nodes: DataFrame) -> DataFrame:
-    """Assign nodes that share prefix shingles to verification tasks: node, task, part."""
+    """Assign nodes that share prefix shingles to verification tasks: node, task, part, crossing (whether the task compares two parts)."""
     shared = nodes.select("node", F.explode("prefix").alias("shingle"))
     hubs = shared.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other")
     edges = shared.join(hubs, "shingle").select(F.col("node").alias("a"), F.col("hub").alias("b"))
@@ -146,7 +147,7 @@ def tasks_of(nodes: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     pairs = placed.select("node", "root", "parts", "part", other.alias("other"))
     pair = F.concat_ws("-", "root", F.least("part", "other"), F.greatest("part", "other"))
-    return pairs.select("node", F.when(F.col("parts") == 1, whole).otherwise(pair).alias("task"), "part")
+    return pairs.select("node", F.when(F.col("parts") == 1, whole).otherwise(pair).alias("task"), "part", (F.col("part") != F.col("other")).alias("crossing"))
 
 
 class Groups:
@@ -168,17 +169,18 @@ def common_values(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def verified_links(
-    sizes: list[int], parts: list[int], prefixes: list[list[int]], places: list[list[int]], sets: list[np.ndarray], percent: int
+    sizes: list[int], parts: list[int], prefixes: list[list[int]], places: list[list[int]], sets: list[np.ndarray], percent: int,
+    crossing: bool, counts: np.ndarray | None = None,
 ) -> Iterator[tuple[int, int]]:
     """Links between the given sets, as many as connect what is linked.
 
-    With two parts, sets of one part are compared only with those of the other.
+    If `crossing`, sets of one part are compared only with those of the other.
+    All links of each set are added to `counts`, if given.
     """
     order = sorted(range(len(sizes)), key=sizes.__getitem__)
     groups, index = Groups(len(sizes)), {}
     sets = [s.view(np.uint64) for s in sets]
     spread = np.array([np.bincount((s >> np.uint64(60)).astype(int), minlength=RANGES) for s in sets])
-    crossing = len(set(parts)) > 1
     for x in order:
         size, first_common = sizes[x], {}
         for shingle, place in zip(prefixes[x], places[x], strict=True):
@@ -195,40 +197,58 @@ def verified_links(
         fits = (100 * other_sizes >= percent * size) & (np.fromiter(first_common.values(), np.int64, len(candidates)) >= least)
         fits &= np.minimum(spread[x], spread[candidates]).sum(axis=1) >= least
         for y, overlap in zip(candidates[fits].tolist(), least[fits].tolist(), strict=True):
-            if crossing and parts[x] == parts[y] or groups.top(x) == groups.top(y):
+            connected = groups.top(x) == groups.top(y)
+            if crossing and parts[x] == parts[y] or connected and counts is None:
                 continue
             if common_values(sets[x], sets[y]) >= overlap:
-                groups.up[groups.top(x)] = groups.top(y)
-                yield x, y
+                if counts is not None:
+                    counts[[x, y]] += 1
+                if not connected:
+                    groups.up[groups.top(x)] = groups.top(y)
+                    yield x, y
 
 
-def links(nodes: DataFrame, percent: int) -> DataFrame:
-    """Verified links (a, b) that connect all linked nodes."""
+def links(nodes: DataFrame, percent: int, count_links: bool = False) -> DataFrame:
+    """Verified links (a, b, n_links) that connect all linked nodes.
+
+    With `count_links`, rows with a = b hold numbers of links of node a, which add up to all it has; n_links is 0 elsewhere.
+    """
 
     def verify(task: pa.Table) -> pa.Table:
         task = task.combine_chunks()
         names = task["node"].to_pylist()
         sets = [x.values.to_numpy() for x in task["shingles"]]
+        counts = np.zeros(len(names), np.int64) if count_links else None
         found = list(verified_links(
-            task["n_shingles"].to_pylist(), task["part"].to_pylist(), task["prefix"].to_pylist(), task["places"].to_pylist(), sets, percent
+            task["n_shingles"].to_pylist(), task["part"].to_pylist(), task["prefix"].to_pylist(), task["places"].to_pylist(), sets, percent,
+            task["crossing"][0].as_py(), counts,
         ))
-        return pa.table({k: pa.array([names[pair[i]] for pair in found], pa.string()) for i, k in enumerate("ab")})
+        counted = np.flatnonzero(counts).tolist() if count_links else []
+        columns = {k: pa.array([names[pair[i]] for pair in [*found, *zip(counted, counted, strict=True)]], pa.string()) for i, k in enumerate("ab")}
+        return pa.table(columns | {"n_links": pa.array([0] * len(found) + [int(counts[x]) for x in counted], pa.int64())})
 
-    return tasks_of(nodes).join(nodes, "node").groupBy("task").applyInArrow(verify, "a string, b string")
+    return tasks_of(nodes).join(nodes, "node").groupBy("task").applyInArrow(verify, "a string, b string, n_links bigint")
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """Per row of `docs` (doc_id, text): doc_id, n_shingles, component_id (the smallest doc_id of its group)."""
+def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT, count_links: bool = False) -> DataFrame:
+    """Per row of `docs` (doc_id, text): doc_id, n_shingles, component_id (the smallest doc_id of its group).
+
+    With `count_links` also n_links: how many other shingle sets, each counted once however many documents have it, the
+    document's own links to.  The work then grows with the number of links, in a large group with the square of its size.
+    """
     rows = nodes_with_prefixes(store_blocks(docs, "shingle_blocks"), width, percent)
     nodes = rows.where(F.size("prefix") > 0).dropDuplicates(["node"])
-    roots = components(links(nodes, percent), "similar_groups")
-    grouped = rows.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "node").alias("root")
-    )
+    found, columns = links(nodes, percent, count_links), ["doc_id", "n_shingles"]
+    rows = rows.select(*columns, "node")
+    if count_links:
+        found = materialize(found, "similar_links")
+        counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
+        rows = rows.join(counts, "node", "left").fillna(0, "n_links")
+        columns.append("n_links")
+    roots = components(found, "similar_groups")
+    grouped = rows.join(roots, "node", "left").select(*columns, F.coalesce("root", "node").alias("root"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    return grouped.join(least, "root", "left").select(*columns, F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
