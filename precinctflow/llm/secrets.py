@@ -120,12 +120,12 @@ def random_strings(text: Column, ratios: list[int]) -> Column:
 
 
 def secrets_in(text: Column, ratios: list[int]) -> Column:
-    """struct<base, found>: spans in known formats, and all spans; a random string that touches a known one is left out."""
+    """struct<base, found>: spans in known formats, and all spans; a random string that known ones cover whole is left out."""
     text = F.coalesce(text, F.lit(""))
 
     def join(x: Column) -> Column:
-        touches = lambda new: F.exists(x["base"], lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"]))
-        added = F.filter(x["more"], lambda new: ~touches(new))
+        further = lambda at, old: F.when(old["start"] <= at, F.greatest(at, old["end"])).otherwise(at)
+        added = F.filter(x["more"], lambda new: F.aggregate(x["base"], new["start"], further) < new["end"])
         return F.struct(x["base"].alias("base"), F.array_sort(F.concat(x["base"], added)).alias("found"))
 
     return bind(F.struct(known_formats(text).alias("base"), random_strings(text, ratios).alias("more")), join)
