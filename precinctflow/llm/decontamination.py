@@ -126,7 +126,10 @@ def phrases(ids: list[str], texts: list[str | None], window: int) -> Phrases:
 
 
 def search(segment: dict, block: Phrases, slack: int) -> Iterator[tuple[int, str, int, int]]:
-    """(document number, item, first word, word behind the last) of every window of `block` in an index segment."""
+    """(document number, item, first word, word behind the last) of every window of `block` in an index segment.
+
+    The rarest term only yields candidates; nearness counts from the phrase's first word, so other documents do not matter.
+    """
     ends = np.append(0, segment["ends"])
     places = np.cumsum(segment["steps"])
     starts = segment["starts"]
@@ -139,12 +142,15 @@ def search(segment: dict, block: Phrases, slack: int) -> Iterator[tuple[int, str
         begins = None
         for offset in rarest_first.tolist():
             listed = places[ends[terms[offset]] : ends[terms[offset] + 1]] - offset
+            within = slack if offset else 0
             if begins is None:
-                begins, owner = listed, np.searchsorted(starts, listed + offset, side="right")
+                around = np.arange(-within, within + 1)
+                begins = (listed[:, None] + around).ravel()
+                owner = np.repeat(np.searchsorted(starts, listed + offset, side="right"), len(around))
                 continue
-            least = np.maximum(begins - slack, starts[owner - 1] - offset)
+            least = np.maximum(begins - within, starts[owner - 1] - offset)
             near = np.minimum(np.searchsorted(listed, least), len(listed) - 1)
-            kept = np.abs(listed[near] - begins) <= slack
+            kept = np.abs(listed[near] - begins) <= within
             if slack:
                 kept &= np.searchsorted(starts, listed[near] + offset, side="right") == owner
             begins, owner = begins[kept], owner[kept]
@@ -165,7 +171,7 @@ def matches(index: DataFrame, items: DataFrame, window: int = WINDOW, slack: int
     """Occurrences of the items' windows: segment, document, item_id, begin and end (in words).
 
     With `slack` 0 a window occurs as an exact phrase.  Otherwise each of its
-    words may stand up to `slack` words from its place beside the rarest one.
+    words may stand up to `slack` words from its place after the first one.
     Overlapping occurrences of one item in one document come as one row.
     """
     spark = index.sparkSession
