@@ -13,6 +13,9 @@ shards of bounded size.  Each shard is one file:
 | first | uint32 per hash slot: the first document with that key |
 | payload | the raw ids |
 
+A manifest beside the files holds each one's smallest key.  It leads from a key
+to the only file that can have it, whose index leads to the document.
+
 A line feed ends the file.  Documents that repeat a key stand next to each
 other, so the index entry of the first leads to all of them.  Null texts hold
 only the end id.  Spark writes the files and commits them per task, so a lost
@@ -92,7 +95,7 @@ def unpack(content: bytes | memoryview) -> Shard:
 
 
 def write_shards(docs: DataFrame, definition: str, path: str, end_id: int = END_ID) -> None:
-    """Encode `docs` (doc_id, text) in ascending doc_id order and write shard files to the new folder `path`."""
+    """Encode `docs` (doc_id, text) in ascending doc_id order and write shard files and their manifest to the new folder `path`."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,47 +117,67 @@ def write_shards(docs: DataFrame, definition: str, path: str, end_id: int = END_
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = ordered.mapInArrow(shards, "shard binary")
-    files.select(F.col("shard").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
+    files.select(F.col("shard").cast("string")).write.option("maxRecordsPerFile", 1).text(f"{path}/shards")
+    manifest_of(docs.sparkSession, path).write.parquet(f"{path}/manifest")
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of the shard files: doc_id, start, n_tokens and ids_crc32 (of the ids as 32-bit integers)."""
-    files = spark.read.format("binaryFile").load(path)
+def manifest_of(spark: SparkSession, path: str) -> DataFrame:
+    """Per shard file: its name, whether any document has a key, the smallest key, and the number of ids."""
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([np.frombuffer(x, "<i8", HEADER) for x in map(memoryview, batch["head"].to_pylist())])
             yield pa.RecordBatch.from_pydict(
-                {"path": batch["path"], "keyed": found[:, 3] > 0, "least": found[:, 6], "ids": found[:, 5]}
+                {"file": batch["file"], "keyed": found[:, 3] > 0, "least": found[:, 6], "ids": found[:, 5]}
             )
 
+    head = F.substring("content", 1, 8 * HEADER).alias("head")
+    files = spark.read.format("binaryFile").load(f"{path}/shards").select(F.substring_index("path", "/", -1).alias("file"), head)
+    return files.mapInArrow(heads, "file string, keyed boolean, least long, ids long")
+
+
+def read_document(spark: SparkSession, path: str, key: int) -> list[np.ndarray]:
+    """Ids of each document with this key, read from the one shard file that can have it."""
+    manifest = spark.read.parquet(f"{path}/manifest").where(F.col("keyed") & (F.col("least") <= key))
+    file = manifest.agg(F.max_by("file", "least")).first()[0]
+    if file is None:
+        return []
+    shard = unpack(spark.read.format("binaryFile").load(f"{path}/shards/{file}").select("content").first()[0])
+    first = int(shard.lookup(np.array([key]))[0])
+    if first < 0 or shard.keys[first] != key:
+        return []
+    return [shard.ids_of(i) for i in range(first, int(np.searchsorted(shard.keys[shard.unkeyed :], key, "right")) + shard.unkeyed)]
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """Every document of the shard files: doc_id, start, n_tokens and ids_crc32 (of the ids as 32-bit integers)."""
+
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path_, content in zip(batch["path"], batch["content"], strict=True):
+            for file, content in zip(batch["file"], batch["content"], strict=True):
                 shard = unpack(memoryview(content.as_buffer()))
                 known = shard.lookup(shard.keys[shard.unkeyed :])
                 order = np.arange(shard.unkeyed, len(shard.keys))
                 repeats = np.arange(len(order)) - np.searchsorted(shard.keys[shard.unkeyed :], shard.keys[shard.unkeyed :])
                 if not np.array_equal(known + repeats, order):
-                    raise ValueError(f"the key index of {path_} does not lead to its documents")
+                    raise ValueError(f"the key index of {file} does not lead to its documents")
                 rows = [*range(shard.unkeyed), *(known + repeats).tolist()]
                 ids = [shard.ids_of(i).astype("<u4") for i in rows]
                 yield pa.RecordBatch.from_pydict({
-                    "path": [path_.as_py()] * len(rows),
+                    "file": [file.as_py()] * len(rows),
                     "doc_id": pa.array(shard.keys, mask=np.arange(len(rows)) < shard.unkeyed),
                     "inner": shard.ends - [len(x) for x in ids],
                     "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
                     "ids_crc32": pa.array([zlib.crc32(x) for x in ids], pa.int64()),
                 })
 
-    head = files.select("path", F.substring("content", 1, 8 * HEADER).alias("head"))
-    manifest = head.mapInArrow(heads, "path string, keyed boolean, least long, ids long")
-    before = Window.orderBy("keyed", "least", "path").rowsBetween(Window.unboundedPreceding, -1)
-    starts = manifest.select("path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
-    rows = files.select("path", "content").mapInArrow(
-        documents, "path string, doc_id long, inner long, n_tokens long, ids_crc32 long"
+    manifest = spark.read.parquet(f"{path}/manifest")
+    before = Window.orderBy("keyed", "least", "file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = manifest.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
+    rows = spark.read.format("binaryFile").load(f"{path}/shards").select(F.substring_index("path", "/", -1).alias("file"), "content").mapInArrow(
+        documents, "file string, doc_id long, inner long, n_tokens long, ids_crc32 long"
     )
-    return rows.join(starts, "path").select("doc_id", (F.col("base") + F.col("inner")).alias("start"), "n_tokens", "ids_crc32")
+    return rows.join(starts, "file").select("doc_id", (F.col("base") + F.col("inner")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def sharded_documents(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
