@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from precinctflow.llm import bpe_chunks, decontamination, language_id, near_duplicates, secrets
 from precinctflow.llm.arrowtext import bind, materialize
 
+#: Words of the shortest benchmark item that decides on documents; shorter phrases also stand in unrelated texts.
+LEAST_ITEM_WORDS = 8
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in which no language can be told: nulls and texts without letters."""
@@ -40,8 +43,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item."""
-    found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("n_hit > 0")
+    """Drop documents that repeat ten consecutive words of a benchmark item.
+
+    An item of eight or nine words counts if it is repeated whole; shorter items are passed over.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = decontamination.contamination(docs, items, least=LEAST_ITEM_WORDS).where("n_hit > 0")
     found = found.select(F.col("doc_id").alias("hit_id"), "mark")
     same = docs["doc_id"].eqNullSafe(found["hit_id"]) & (F.xxhash64(docs["text"]) == found["mark"])
     return docs.join(found, same, "left_anti")

@@ -95,7 +95,7 @@ class Phrases:
     item_ids: list[str]
 
 
-def phrase_blocks(items: DataFrame, window: int = WINDOW) -> Iterator[Phrases]:
+def phrase_blocks(items: DataFrame, window: int = WINDOW, least: int = 1) -> Iterator[Phrases]:
     """Cut the items (item_id, text) into windows, block by block."""
     ids: list[str] = []
     texts: list[str | None] = []
@@ -105,17 +105,19 @@ def phrase_blocks(items: DataFrame, window: int = WINDOW) -> Iterator[Phrases]:
         texts.append(row[1])
         size += len(row[1] or "") // 4
         if size > BLOCK_WORDS:
-            yield phrases(ids, texts, window)
+            yield phrases(ids, texts, window, least)
             ids, texts, size = [], [], 0
-    yield phrases(ids, texts, window)
+    yield phrases(ids, texts, window, least)
 
 
-def phrases(ids: list[str], texts: list[str | None], window: int) -> Phrases:
-    """Windows of `window` words; an item of fewer words is one window."""
+def phrases(ids: list[str], texts: list[str | None], window: int, least: int = 1) -> Phrases:
+    """Windows of `window` words; an item of fewer words is one window, or none if it has fewer than `least`."""
     found, before = words(pa.array(texts, pa.string()))
     coded = found.dictionary_encode()
     begins, widths, owners = [], [], []
     for name, first, last in zip(ids, before.tolist(), before[1:].tolist(), strict=False):
+        if last - first < least:
+            continue
         for begin in range(first, max(last - window, min(first, last - 1)) + 1):
             begins.append(begin)
             widths.append(min(window, last - first))
@@ -167,16 +169,17 @@ def build_index(docs: DataFrame) -> DataFrame:
     return materialize(marked.mapInArrow(index_segments, SEGMENT), "positional_index")
 
 
-def matches(index: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = 0) -> DataFrame:
+def matches(index: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = 0, least: int = 1) -> DataFrame:
     """Occurrences of the items' windows: segment, document, item_id, begin and end (in words).
 
     With `slack` 0 a window occurs as an exact phrase.  Otherwise each of its
     words may stand up to `slack` words from its place after the first one.
     Overlapping occurrences of one item in one document come as one row.
+    Items of fewer than `least` words match nothing.
     """
     spark = index.sparkSession
     found = None
-    for block in phrase_blocks(items, window):
+    for block in phrase_blocks(items, window, least):
         shared = spark.sparkContext.broadcast(block)
 
         def look_up(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -206,7 +209,7 @@ def matches(index: DataFrame, items: DataFrame, window: int = WINDOW, slack: int
     return found
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = 0) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = 0, least: int = 1) -> DataFrame:
     """Per row of `docs`: doc_id, mark (hash of the text), n_words, n_hit and item_ids (sorted)."""
     index = build_index(docs)
     listed = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "marks", "n_words")).alias("document", "d"))
@@ -219,7 +222,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
         ),
         lambda seen: seen["hit"],
     )
-    hits = matches(index, items, window, slack).groupBy("segment", "document").agg(
+    hits = matches(index, items, window, slack, least).groupBy("segment", "document").agg(
         covered.alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
     )
     return listed.join(hits, ["segment", "document"], "left").select(
