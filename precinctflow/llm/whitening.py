@@ -161,8 +161,8 @@ class Inertia:
         return low
 
 
-def project(matrix: np.ndarray, low: float, high: float, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `count` eigenpairs between two bounds.
+def project(matrix: np.ndarray, low: float, high: float, count: int) -> np.ndarray:
+    """Eigenvectors of the `count` eigenvalues between two bounds.
 
     Each sweep integrates the resolvent, applied to a block of vectors, over a
     circle through both bounds, which damps all directions that belong to
@@ -182,7 +182,7 @@ def project(matrix: np.ndarray, low: float, high: float, count: int) -> tuple[np
         inside = (values > low) & (values < high)
         errors = np.linalg.norm(matrix @ block - block * values, axis=0)[inside]
         if inside.sum() == count and errors.max() <= enough:
-            return values[inside], block[:, inside]
+            return block[:, inside]
     raise ArithmeticError(f"{count} eigenvalues lie between {low} and {high}, but their vectors did not settle")
 
 
@@ -191,21 +191,23 @@ def principal_components(matrix: np.ndarray, most: int = MOST_COMPONENTS) -> Com
     inertia = Inertia(matrix)
     size, none = len(matrix), 8 * len(matrix) * np.finfo(float).eps * inertia.reach
     wanted = min(most, inertia.above(none)) if inertia.reach else 0
-    values, vectors = [np.zeros(0)], [np.zeros((size, 0))]
-    done, high = 0, 2 * inertia.reach
+    vectors = [np.zeros((size, 0))]
+    done, above = 0, np.inf
     while done < wanted:
-        last = min(done + INTERVAL, wanted)
-        here = inertia.locate(last)
-        # Equal eigenvalues stay in one interval.
-        while last < size and here - inertia.locate(last + 1) <= none:
-            last += 1
-        low = (here + inertia.locate(last + 1)) / 2 if last < size else here - inertia.reach / size
-        found, columns = project(matrix, low, high, last - done)
-        order = np.argsort(-found)
-        values.append(found[order])
-        vectors.append(columns[:, order])
-        done, high = last, low
-    return Components(np.concatenate(values)[:wanted], np.hstack(vectors)[:, :wanted], float(np.trace(matrix)))
+        # An interval ends at the widest gap among the next eigenvalues; equal ones stay together.
+        ahead = [inertia.locate(rank) if rank <= size else -inertia.reach for rank in range(done + 1, done + INTERVAL + 2)]
+        while ahead[0] - ahead[-1] <= none:
+            ahead.append(inertia.locate(done + len(ahead) + 1) if done + len(ahead) < size else -inertia.reach)
+        count = int(np.argmax(-np.diff(ahead))) + 1
+        below, width = (ahead[count - 1] - ahead[count]) / 2, ahead[0] - ahead[count - 1]
+        # The circle stays close to them: the wider it is, the less it damps what lies just outside.
+        low, high = ahead[count - 1] - min(below, width + above), ahead[0] + min(above, width + below)
+        vectors.append(project(matrix, low, high, count))
+        done, above = done + count, below
+    # One last step over all of them makes vectors of different intervals orthogonal to the last bit.
+    basis = np.linalg.qr(np.hstack(vectors))[0]
+    values, turns = np.linalg.eigh(basis.T @ matrix @ basis)
+    return Components(values[::-1][:wanted], (basis @ turns)[:, ::-1][:, :wanted], float(np.trace(matrix)))
 
 
 def whiten(vectors: DataFrame, most: int = MOST_COMPONENTS) -> tuple[DataFrame, float]:

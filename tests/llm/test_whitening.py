@@ -10,8 +10,9 @@ from precinctflow.llm import whitening
 SCHEMA = "vec_id bigint, vector array<float>"
 
 
-def test_components_equal_a_direct_decomposition():
-    noise = np.random.default_rng(3).standard_normal((400, 24)) * np.linspace(9, 1, 24)
+@pytest.mark.parametrize("spread", [1, 9, 1000])
+def test_components_equal_a_direct_decomposition(spread):
+    noise = np.random.default_rng(3).standard_normal((40_000, 24)) * np.linspace(spread, 1, 24)
     matrix = np.cov(noise.T)
     found = whitening.principal_components(matrix, 20)
     values, vectors = np.linalg.eigh(matrix)
@@ -19,6 +20,13 @@ def test_components_equal_a_direct_decomposition():
     np.testing.assert_allclose(np.abs(np.sum(found.vectors * vectors[:, ::-1][:, :20], axis=0)), 1, atol=1e-12)
 
 
+def test_two_strong_directions_above_a_dense_spectrum():
+    values = np.append([106.0, 104.0], np.linspace(68, 62, 62))
+    turn = np.linalg.qr(np.random.default_rng(8).standard_normal((64, 64)))[0]
+    found = whitening.principal_components((turn * values) @ turn.T)
+    np.testing.assert_allclose(found.values, values[:32], rtol=1e-12)
+
+
 def test_equal_eigenvalues_and_missing_spread():
     found = whitening.principal_components(np.diag([5.0, 5, 5, 3, 2, 2, 0, 0]), 2)
     np.testing.assert_allclose(found.values, [5, 5])
