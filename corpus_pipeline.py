@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from precinctflow.llm import bpe_chunks, decontamination, language_id, near_duplicates, secrets
 from precinctflow.llm.arrowtext import bind, materialize
 
-#: Words of the shortest benchmark item that decides on documents; shorter phrases also stand in unrelated texts.
-LEAST_ITEM_WORDS = 8
-
-
-def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language can be told: nulls and texts without letters."""
+def tell_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts in which no language can be told (nulls and texts without letters); name it where `lang` is empty."""
     detect = language_id.language_of(spark, language_id.train_on_documents(docs))
-    return docs.where(detect("text")["score"] > 0)
+    told = docs.withColumn("_told", detect("text")).where(F.col("_told.score") > 0)
+    return told.withColumn("lang", F.coalesce("lang", "_told.lang")).drop("_told")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +39,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.dropDuplicates(["key"]).select("row.*")
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str, least_item_words: int = 8) -> DataFrame:
     """Drop documents that repeat ten consecutive words of a benchmark item.
 
-    An item of eight or nine words counts if it is repeated whole; shorter items are passed over.
+    A shorter item counts if it is repeated whole.  Items of fewer than
+    `least_item_words` words decide on nothing, as such phrases also stand in
+    unrelated texts.
     """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.contamination(docs, items, least=LEAST_ITEM_WORDS).where("n_hit > 0")
+    found = decontamination.contamination(docs, items, least=least_item_words).where("n_hit > 0")
     found = found.select(F.col("doc_id").alias("hit_id"), "mark")
     same = docs["doc_id"].eqNullSafe(found["hit_id"]) & (F.xxhash64(docs["text"]) == found["mark"])
     return docs.join(found, same, "left_anti")
@@ -69,7 +68,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", keep_identified),
+    ("language", tell_languages),
     ("near_duplicates", keep_one_of_each_group),
     ("decontamination", drop_contaminated),
     ("secrets", redact_secrets),
