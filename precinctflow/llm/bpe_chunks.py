@@ -5,11 +5,12 @@ passages fall into equal chunks wherever they stand.  A task encodes each
 distinct chunk once and keeps its ids.  Where a cut lies inside a word, the
 ids around it are wrong; the join is repaired by re-encoding from the last
 word start before the cut to the first one after it, positions at which both
-chunks' ids are known to have a token boundary.  If a chunk holds no such
-position, the text on both sides is encoded anew as one chunk, so the ids
-always equal those of the whole text encoded at once.
+chunks' ids are known to have a token boundary.  A cut without such positions
+around it is passed over, so the ids always equal those of the whole text
+encoded at once, and the time grows in proportion to the text.
 
-Null texts encode like empty ones: no ids.
+Null texts encode like empty ones: no ids.  A very long text is encoded whole,
+and so are its longest runs of blanks or letters.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from precinctflow.llm.arrowtext import WORK_BYTES, flat_bytes, slices
 
 #: Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: So many blanks in a row are encoded apart: the split pattern would need more stack than there is.
+LONG_BLANK = 1000
+BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANK)
 #: A cut follows a byte at which this many bits of the rolling hash are zero: one in 1,024.
 CUT_BITS = 10
 CACHE_BYTES = 48 << 20
@@ -69,7 +73,15 @@ class ChunkEncoder:
 
     def plain(self, data: bytes) -> np.ndarray:
         """Ids of ordinary text, without reuse."""
-        return np.array(self.encoding.encode_ordinary(data.decode()), np.int32)
+        text, at, found = data.decode(), 0, []
+        if len(text) >= LONG_BLANK:
+            for run in BLANKS.finditer(text):
+                # The split pattern leaves the last blank to the word behind, and takes the others as one piece.
+                end = run.end() - (run.end() < len(text))
+                found += self.encoding.encode_ordinary(text[at : run.start()])
+                found += self.encoding._encode_single_piece(text[run.start() : end])
+                at = end
+        return np.array(found + self.encoding.encode_ordinary(text[at:]), np.int32)
 
     def chunk(self, data: bytes) -> np.ndarray:
         """Ids of a chunk, encoded at its first appearance in this task."""
@@ -84,25 +96,26 @@ class ChunkEncoder:
 
     def passage(self, data: bytes, cuts: np.ndarray, word_starts: np.ndarray) -> list[np.ndarray]:
         """Ids of ordinary text cut at `cuts`; all positions count from the start of `data`."""
-        done: list[np.ndarray] = []
-        edges = [*cuts.tolist(), len(data)]
-        begin, ids = 0, self.chunk(data[: edges[0]])
-        for cut, end in zip(edges, edges[1:], strict=False):
-            at = int(np.searchsorted(word_starts, cut))
-            after = int(word_starts[at]) if at < len(word_starts) else end
+        joins, begin = [(0, 0, 0)], 0
+        for cut, at in zip(cuts.tolist(), np.searchsorted(word_starts, cuts).tolist(), strict=True):
+            if at == len(word_starts):
+                break
+            after = int(word_starts[at])
             before = cut if after == cut else int(word_starts[at - 1]) if at else begin
-            if before > begin and after < end:
-                following = self.chunk(data[cut:end])
-                if after > cut:
-                    ids = ids[: self.boundary(ids[::-1], cut - before, len(ids))]
-                    following = following[len(following) - self.boundary(following, after - cut, len(following)) :]
-                    done += [ids, self.plain(data[before:after])]
-                else:
-                    done.append(ids)
-                begin, ids = after, following
-            else:
-                ids = self.plain(data[begin:end])
-        return [*done, ids]
+            if before > begin:
+                joins.append((before, cut, after))
+                begin = after
+        done: list[np.ndarray] = []
+        for (before, cut, after), (stop, end, _) in zip(joins, [*joins[1:], (len(data), len(data), 0)], strict=True):
+            if after > before:
+                done.append(self.plain(data[before:after]))
+            ids = self.chunk(data[cut:end])
+            if after > cut:
+                ids = ids[len(ids) - self.boundary(ids, after - cut, len(ids)) :]
+            if end > stop:
+                ids = ids[: self.boundary(ids[::-1], end - stop, len(ids))]
+            done.append(ids)
+        return done
 
     def boundary(self, ids: np.ndarray, size: int, total: int) -> int:
         """How many of `total` ids remain without the first ones, which span `size` bytes."""
