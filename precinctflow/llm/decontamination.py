@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ LOWER[65:91] += 32
 IN_WORD = np.zeros(256, bool)
 IN_WORD[48:58] = IN_WORD[97:123] = IN_WORD[128:] = True
 SEGMENT = (
-    "segment string, doc_ids array<bigint>, marks array<bigint>, starts array<int>, n_words array<int>,"
+    "segment bigint, doc_ids array<bigint>, marks array<bigint>, starts array<int>, n_words array<int>,"
     " terms array<string>, ends array<int>, steps array<int>"
 )
 
@@ -64,6 +65,7 @@ def one_list(values: np.ndarray) -> pa.Array:
 
 def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index batches of (doc_id, mark, text); one position is left free between documents."""
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for first, last in slices(batch["text"]):
             found, before = words(batch["text"][first:last])
@@ -73,7 +75,7 @@ def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             places = np.arange(len(codes)) + np.repeat(np.arange(len(sizes)), sizes)
             by_term = places[np.argsort(codes, kind="stable")]
             yield pa.RecordBatch.from_pydict({
-                "segment": pa.array([f"{batch['doc_id'][first]}-{batch['mark'][first]}-{first}-{last}"]),
+                "segment": [number],
                 "doc_ids": pa.ListArray.from_arrays([0, last - first], batch["doc_id"][first:last]),
                 "marks": pa.ListArray.from_arrays([0, last - first], batch["mark"][first:last]),
                 "starts": one_list(before[:-1] + np.arange(len(sizes))),
@@ -82,6 +84,7 @@ def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 "ends": one_list(np.cumsum(np.bincount(codes, minlength=len(coded.dictionary)))),
                 "steps": one_list(np.diff(by_term, prepend=0)),
             })
+            number += 1
 
 
 @dataclass(frozen=True)
@@ -195,7 +198,7 @@ def matches(index: DataFrame, items: DataFrame, window: int = WINDOW, slack: int
                             runs.append([document, item, begin, end])
                     columns = list(zip(*runs, strict=True)) or [[]] * 4
                     yield pa.RecordBatch.from_pydict({
-                        "segment": pa.array([batch["segment"][row].as_py()] * len(runs), pa.string()),
+                        "segment": pa.array([batch["segment"][row].as_py()] * len(runs), pa.int64()),
                         "document": pa.array(columns[0], pa.int32()),
                         "item_id": pa.array(columns[1], pa.string()),
                         "begin": pa.array(columns[2], pa.int32()),
@@ -203,7 +206,7 @@ def matches(index: DataFrame, items: DataFrame, window: int = WINDOW, slack: int
                     })
 
         part = index.select("segment", "terms", "ends", "steps", "starts", "n_words").mapInArrow(
-            look_up, "segment string, document int, item_id string, begin int, end int"
+            look_up, "segment bigint, document int, item_id string, begin int, end int"
         )
         found = part if found is None else found.unionAll(part)
     return found
