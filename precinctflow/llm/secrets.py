@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,31 +40,40 @@ TRAINING_DOCS = 20_000
 #: Mean log-likelihood ratio of a character pair, in hundredths.
 THRESHOLD = 50
 REDACTED = "[secret]"
+#: Characters of a text that are looked through to find a position inside it.
+PART = 4096
 SPAN = "array<struct<start: int, rank: int, end: int, kind: string, value: string>>"
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, as in a running sum or maximum.
+
+    Every step doubles the reach, so the work grows hardly faster than the list.
+    """
+
+    def step(list_: Column, back: Column) -> Column:
+        further = F.transform(list_, lambda x, i: F.when(i < back, x).otherwise(combine(F.get(list_, i - back), x)))
+        return F.when(F.size(list_) > back, further).otherwise(list_)
+
+    return F.aggregate(F.array(*(F.lit(1 << k) for k in range(30))), values, step)
+
+
 def spans(text: Column, kind: str, pattern: str, group: int, least: int, rank: int) -> Column:
     """Leftmost non-overlapping matches whose value has at least `least` characters."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    between = F.transform(F.split(text, pattern, -1), F.char_length)
+    sizes = F.zip_with(between, F.transform(found, F.char_length), lambda gap, size: gap + size)
+    # The last gap has no match behind it.
+    ends = running(F.filter(sizes, lambda size: size.isNotNull()), lambda a, b: a + b)
     pieces = F.arrays_zip(
-        F.split(text, pattern, -1).alias("before"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-    )
-
-    def step(seen: Column, piece: Column) -> Column:
-        start = seen["at"] + F.char_length(piece["before"])
-        end = start + F.coalesce(F.char_length(piece["found"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-            piece["value"].alias("value"),
-        )
-        kept = F.when(F.char_length(piece["value"]) >= least, F.concat(seen["spans"], F.array(span)))
-        return F.struct(end.alias("at"), F.coalesce(kept, seen["spans"]).alias("spans"))
-
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, none, step, lambda seen: seen["spans"])).otherwise(
-        F.array().cast(SPAN)
+        ends.alias("end"), found.alias("found"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value")
     )
+    all_ = F.transform(pieces, lambda piece: F.struct(
+        (piece["end"] - F.char_length(piece["found"])).alias("start"), F.lit(rank).alias("rank"), piece["end"].alias("end"),
+        F.lit(kind).alias("kind"), piece["value"].alias("value"),
+    ))
+    kept = F.filter(all_, lambda span: F.char_length(span["value"]) >= least)
+    return F.when(text.rlike(pattern), kept).otherwise(F.array()).cast(SPAN)
 
 
 def known_formats(text: Column) -> Column:
@@ -119,13 +129,41 @@ def random_strings(text: Column, ratios: list[int]) -> Column:
     return F.filter(found, lambda span: score(span["value"]) > THRESHOLD)
 
 
+def merged(found: Column, touching: bool = True) -> Column:
+    """Stretches (start, end) that spans in order of their starts cover together; `touching` ones may be joined or not."""
+
+    def stretches(x: Column) -> Column:
+        first = F.filter(
+            F.transform(x["reach"], lambda _, i: i),
+            lambda i: (i == 0) | (F.get(x["found"], i)["start"] >= F.get(x["reach"], i - 1) + int(touching)),
+        )
+        return bind(first, lambda begins: F.transform(begins, lambda begin, k: F.struct(
+            F.get(x["found"], begin)["start"].alias("start"),
+            F.get(x["reach"], F.coalesce(F.get(begins, k + 1), F.size(x["reach"])) - 1).alias("end"),
+        )))
+
+    reach = running(F.transform(found, lambda span: span["end"]), F.greatest)
+    return bind(F.struct(found.alias("found"), reach.alias("reach")), stretches)
+
+
 def secrets_in(text: Column, ratios: list[int]) -> Column:
     """struct<base, found>: spans in known formats, and all spans; a random string that known ones cover whole is left out."""
     text = F.coalesce(text, F.lit(""))
 
+    def uncovered(x: Column) -> Column:
+        # Sorted by start, known stretches first: what they reached so far tells whether a string ends inside them.
+        known = F.transform(merged(x["base"]), lambda s: F.struct(
+            s["start"].alias("start"), F.lit(-1).alias("rank"), s["end"].alias("end"), F.lit(None).cast("string").alias("kind"),
+            F.lit(None).cast("string").alias("value"),
+        ))
+        ordered = F.array_sort(F.concat(known, x["more"]))
+        reach = lambda list_: running(F.transform(list_, lambda s: F.when(s["rank"] < 0, s["end"]).otherwise(0)), F.greatest)
+        paired = bind(ordered, lambda list_: F.arrays_zip(list_.alias("span"), reach(list_).alias("reach")))
+        kept = F.filter(paired, lambda pair: (pair["span"]["rank"] >= 0) & (pair["reach"] < pair["span"]["end"]))
+        return F.transform(kept, lambda pair: pair["span"])
+
     def join(x: Column) -> Column:
-        further = lambda at, old: F.when(old["start"] <= at, F.greatest(at, old["end"])).otherwise(at)
-        added = F.filter(x["more"], lambda new: F.aggregate(x["base"], new["start"], further) < new["end"])
+        added = F.when((F.size(x["base"]) > 0) & (F.size(x["more"]) > 0), uncovered(x)).otherwise(x["more"])
         return F.struct(x["base"].alias("base"), F.array_sort(F.concat(x["base"], added)).alias("found"))
 
     return bind(F.struct(known_formats(text).alias("base"), random_strings(text, ratios).alias("more")), join)
@@ -133,16 +171,21 @@ def secrets_in(text: Column, ratios: list[int]) -> Column:
 
 def redact(text: Column, found: Column) -> Column:
     """The text with every span replaced by a marker; spans that overlap are replaced together."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.when(span["start"] < done["at"], F.struct(
-            done["text"].alias("text"), F.greatest(done["at"], span["end"]).alias("at")
-        )).otherwise(F.struct(F.concat(done["text"], between, F.lit(REDACTED)).alias("text"), span["end"].alias("at")))
+    def between(x: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / PART).cast("int"), F.floor(end / PART).cast("int")
+        head = F.substring(F.get(x["parts"], first), start % PART + 1, F.when(first == last, end - start).otherwise(PART))
+        middle = F.array_join(F.slice(x["parts"], first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+        tail = F.when(last > first, F.substring(F.get(x["parts"], last), F.lit(1), end % PART))
+        return F.concat(*(F.coalesce(piece, F.lit("")) for piece in (head, middle, tail)))
+
+    def whole(x: Column) -> Column:
+        kept = F.transform(x["gone"], lambda gone, i: between(x, F.coalesce(F.get(x["gone"], i - 1)["end"], F.lit(0)), gone["start"]))
+        rest = between(x, F.element_at(x["gone"], -1)["end"], F.char_length(text))
+        return F.concat(F.array_join(kept, REDACTED), F.lit(REDACTED), rest)
 
-    whole = F.aggregate(found, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text))))
-    return F.when(F.size(found) > 0, whole).otherwise(text)
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+    return F.when(F.size(found) > 0, bind(F.struct(parts.alias("parts"), merged(found, touching=False).alias("gone")), whole)).otherwise(text)
 
 
 def train_on_documents(docs: DataFrame) -> list[int]:
