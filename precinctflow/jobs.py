@@ -21,12 +21,14 @@ from precinctflow.operators.profiling import (
 )
 from precinctflow.plans import complaint_reports as cr
 from precinctflow.plans import force_reports as fr
-from precinctflow.plans import gold, quality, silver
+from precinctflow.plans import activity, gold, quality, silver
 from precinctflow.plans import stop_reports as sr
+from precinctflow.plans.complaints import complaints_refresh as refresh_complaints
 from precinctflow.plans.complaints import conform_offenses, silver_complaints as build_silver_complaints
 from precinctflow.plans.explore import explore_force as build_explore_force
 from precinctflow.plans.explore import explore_stops as build_explore_stops
 from precinctflow.plans.refresh import medallion_refresh as run_refresh
+from precinctflow.plans.sql_query import VICTIMS_BY_NEIGHBORHOOD, query_tables
 from precinctflow.schemas import (
     COMPLAINTS,
     EXPLORE_STOP_COLUMNS,
@@ -39,8 +41,9 @@ from precinctflow.schemas import (
     STOPS,
 )
 from precinctflow.session import run_folder
-from precinctflow.sources.store import published_or_built
-from precinctflow.sources.tables import read_raw
+from precinctflow.sources import current
+from precinctflow.sources.store import is_published, published_or_built, read_published
+from precinctflow.sources.tables import read_raw, table_path
 from precinctflow.streaming.incremental import silver_stops_stream
 
 # Numeric text columns of the raw stops that the describe profiles read.
@@ -236,6 +239,16 @@ def precinct_year_activity(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def stops_around_shootings(spark: SparkSession, base: str) -> DataFrame:
+    """Stops in each shooting's precinct in the week before, on the day and in the week after."""
+    return activity.stops_around_shootings(silver_shootings(spark, base), silver_stops(spark, base))
+
+
+def incident_density_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Complaints, shooting victims and stops per cell of a square grid, with those in the cells around it."""
+    return activity.incident_density_grid(read_raw(spark, base, COMPLAINTS), read_raw(spark, base, SHOOTINGS), read_raw(spark, base, STOPS))
+
+
 # ---- data quality -------------------------------------------------------------------------------
 
 
@@ -607,3 +620,47 @@ def silver_stops_incremental(spark: SparkSession, base: str, target: str | None
     query = silver_stops_stream(spark, f"{base}/{STOPS}.parquet", f"{folder}/silver_stops", f"{folder}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/silver_stops")
+
+
+def complaints_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Publish silver complaints and a quarantine table of those left out; rows by outcome."""
+    folder = root or run_folder(spark, "complaints_refresh")
+    return refresh_complaints(read_raw(spark, base, COMPLAINTS), folder, COMPLAINT_SEED)
+
+
+def publish_force_reports(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Publish twelve force reports as tables, from the gold tables under `base`; one row per report.
+
+    Where `base` holds raw tables, they are refreshed into `root` first.
+    """
+    folder = root or run_folder(spark, "publish_force_reports")
+    if not is_published(spark, base):
+        medallion_refresh(spark, base, folder)
+        base = folder
+    return fr.publish_business_reports(read_published(spark, base, "gold", "force_combined"), read_published(spark, base, "gold", "precincts"), folder)
+
+
+def merge_landed_syncs(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Bring the current tables of stops and force incidents up to date: one row per record, with its number of versions.
+
+    With the same `root`, a later run merges only the syncs that landed since.
+    """
+    folder = root or run_folder(spark, "merge_landed_syncs")
+    parts = []
+    for table, key in ((STOPS, "stop_id_anony"), (FORCE_INCIDENTS, "tri_incident_number")):
+        current.bring_up_to_date(read_raw(spark, base, table), folder, table, key)
+        parts.append(current.read_current(spark, folder, table).select(
+            F.lit(table).alias("table_name"), F.col(key).alias("record_id"), "_raw_id", "_extracted_at", current.versions().alias("versions")
+        ))
+    return parts[0].unionAll(parts[1])
+
+
+def run_sql(spark: SparkSession, base: str, text: str = VICTIMS_BY_NEIGHBORHOOD, root: str | None = None) -> DataFrame:
+    """Run a SQL query over `silver.NAME`, `gold.NAME` and the raw tables of `base`; by default, victims by neighborhood.
+
+    `root` is where `medallion_refresh` published the layer tables; without it, they are refreshed first.
+    """
+    if root is None:
+        root = run_folder(spark, "run_sql")
+        medallion_refresh(spark, base, root)
+    return query_tables(spark, text, root, {name: table_path(base, name) for name in RAW_TABLES})

@@ -52,12 +52,13 @@ def impute_proportional(
     unknown: str = "UNKNOWN",
     seed: int = 0,
     flag_suffix: str | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each `unknown` cell with an independent draw from its column's known-value shares.
 
     `domains` gives, per column, the values it may hold besides `unknown`
     (a clamped, bounded domain).  Known values are counted in one aggregate
-    pass; each value owns the interval [lo, hi) of the running total in
+    pass over `source` (by default `df`); each value owns the interval [lo, hi) of the running total in
     domain order.  A row draws `pmod(xxhash64(seed, column, keys), total)` and
     takes the value whose interval holds it, so draws repeat exactly for the
     same seed under any partitioning.  Including the column name keeps the
@@ -71,7 +72,7 @@ def impute_proportional(
     # A global aggregate is exactly one row, so broadcasting it is safe at any scale.
     # Joining it (rather than inlining a scalar subquery) keeps later aggregates from
     # copying the subquery into every expression that reads a drawn value.
-    stats = df.agg(F.struct(*counts).alias("_shares"))
+    stats = (df if source is None else source).agg(F.struct(*counts).alias("_shares"))
     framed = df.join(F.broadcast(stats), how="inner")
     keys = [F.col(k) for k in key_cols]
     updates: dict[str, Column] = {}

@@ -21,6 +21,13 @@ from precinctflow.rules import (
     UNKNOWN,
 )
 from precinctflow.schemas import SILVER_COMPLAINT_COLUMNS
+from precinctflow.sources.store import commit, new_version, version_path, write_side_by_side
+
+# What becomes of a complaint in a refresh.
+PUBLISHED = "published"
+LOCATION_MISSING = "location_missing"
+OFFENSE_MISSING = "offense_missing"
+OFFENSE_NOT_ANALYSED = "offense_not_analysed"
 
 # Known values each demographic column may take; anything else is UNKNOWN and imputed.
 DEMOGRAPHIC_DOMAINS = {
@@ -32,9 +39,6 @@ DEMOGRAPHIC_DOMAINS = {
     "susp_sex": COMPLAINT_SEXES,
 }
 
-# Columns hashed to seed each row's draws, together with the number of the copy where a row repeats.
-DRAW_KEYS = ["cmplnt_num", "rpt_dt", "cmplnt_fr_dt", "cmplnt_fr_tm", "addr_pct_cd", "latitude", "longitude", "pd_desc"]
-
 
 def conform_offenses(raw: DataFrame) -> DataFrame:
     """Usable complaints (precinct and coordinates present, offense given) with offense labels conformed.
@@ -60,9 +64,10 @@ def silver_complaints(raw: DataFrame, seed: int = 0, with_flags: bool = False, i
     Reports that never read the demographic columns pass `impute=False` and
     skip the extra pass that counts known values.
     """
-    base = conform_offenses(raw)
-    typed = base.select(
-        *DRAW_KEYS[:1],
+    # Rows that differ anywhere draw independently.
+    hashed = raw.withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in raw.columns]))
+    typed = conform_offenses(hashed).select(
+        "cmplnt_num",
         F.col("addr_pct_cd").cast("int").alias("addr_pct_cd"),
         "latitude",
         "longitude",
@@ -76,11 +81,48 @@ def silver_complaints(raw: DataFrame, seed: int = 0, with_flags: bool = False, i
         .alias("pd_desc"),
         "prem_typ_desc",
         *[clamp_domain(c, dom, UNKNOWN).alias(c) for c, dom in DEMOGRAPHIC_DOMAINS.items()],
-        *[F.col(k).alias(f"_key_{k}") for k in DRAW_KEYS],
+        "_row",
     )
     if not impute:
         return typed.select(*SILVER_COMPLAINT_COLUMNS)
-    keys = [*(f"_key_{k}" for k in DRAW_KEYS), "_copy"]
-    imputed = impute_proportional(number_copies(typed, "_copy"), DEMOGRAPHIC_DOMAINS, keys, UNKNOWN, seed, "_imputed" if with_flags else None)
+    # Exact repeats are numbered apart, but only where there is something to draw.
+    incomplete = F.lit(UNKNOWN).isin(*[F.col(c) for c in DEMOGRAPHIC_DOMAINS])
+    numbered = number_copies(typed.where(incomplete), "_copy")
+    complete = typed.where(~incomplete).withColumn("_copy", F.lit(0).cast("long"))
+    imputed = impute_proportional(
+        numbered.unionByName(complete), DEMOGRAPHIC_DOMAINS, ["_row", "_copy"], UNKNOWN, seed,
+        "_imputed" if with_flags else None, source=typed,
+    )
     flags = [f"{c}_imputed" for c in DEMOGRAPHIC_DOMAINS] if with_flags else []
     return imputed.select(*SILVER_COMPLAINT_COLUMNS, *flags)
+
+
+def left_out_complaints(raw: DataFrame) -> DataFrame:
+    """Complaints that `silver_complaints` leaves out, unchanged, with the first reason that holds (`reason`)."""
+    placed = F.col("addr_pct_cd").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    kept = F.coalesce(recode("ofns_desc", OFFENSE_RENAMES).isin(OFFENSES_KEPT), F.lit(False))
+    reason = (
+        F.when(~placed, LOCATION_MISSING)
+        .when(F.col("ofns_desc") == COMPLAINT_NULL_TEXT, OFFENSE_MISSING)
+        .when(~kept, OFFENSE_NOT_ANALYSED)
+    )
+    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def complaints_refresh(raw: DataFrame, root: str, seed: int = 0) -> DataFrame:
+    """Publish `silver.complaints`, and the complaints left out as `quarantine.complaints`, in one commit.
+
+    A failed or stopped run raises and leaves the earlier pair of tables
+    readable; a rerun gives the same rows.  Returns (outcome, row_count): how
+    many complaints were published, and how many left out for each reason.
+    """
+    spark, version = raw.sparkSession, new_version()
+    written = write_side_by_side(spark, {
+        ("silver", "complaints"): lambda: silver_complaints(raw, seed),
+        ("quarantine", "complaints"): lambda: left_out_complaints(raw),
+    }, root, version)
+    commit(spark, root, version, written, "complaints_refresh")
+    reasons = spark.read.parquet(version_path(root, "quarantine", "complaints", version)).groupBy("reason").count().collect()
+    counts = {PUBLISHED: written[0][2], LOCATION_MISSING: 0, OFFENSE_MISSING: 0, OFFENSE_NOT_ANALYSED: 0}
+    counts |= {row["reason"]: row["count"] for row in reasons}
+    return spark.createDataFrame(list(counts.items()), "outcome string, row_count bigint")

@@ -20,7 +20,9 @@ from precinctflow.operators.stats import (
     group_counts,
     value_shares,
 )
+from precinctflow.plans.gold import force_enriched, weapons
 from precinctflow.rules import AGE_CATEGORIES, AGE_UNKNOWN
+from precinctflow.sources.store import commit, new_version, version_path, write_side_by_side
 
 AGE_CATEGORY_LABELS = [name for _, _, name, _ in AGE_CATEGORIES] + [AGE_UNKNOWN[0]]
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -129,3 +131,49 @@ def subjects_per_incident(incidents: DataFrame, subjects: DataFrame) -> DataFram
         .groupBy(F.coalesce("n", F.lit(0)).cast("int").alias("subjects"))
         .agg(F.count("*").alias("incidents"))
     )
+
+
+def business_reports(enriched: DataFrame) -> dict[str, DataFrame]:
+    """The reports that are published for the business, by name, from enriched force rows."""
+    armed = weapons(enriched)
+    return {
+        "force_gender_share": share_by(enriched, "subject_gender"),
+        "force_race_share": share_by(enriched, "subject_race"),
+        "force_by_weekday": calendar_counts(enriched, "occurrence_date", "weekday"),
+        "force_by_month": calendar_counts(enriched, "occurrence_date", "month"),
+        "force_by_year": calendar_counts(enriched, "occurrence_date", "year"),
+        "force_top_neighborhoods": neighborhood_ranking(enriched, 10, True),
+        "force_bottom_neighborhoods": neighborhood_ranking(enriched, 10, False),
+        "force_by_age_category": by_age_category(enriched),
+        "weapons_by_race": ranked_counts(armed, "subject_race"),
+        "weapons_top_neighborhoods": neighborhood_ranking(armed, 5, True, "incident_count"),
+        "weapons_by_age_category": weapons_by_age_category(armed),
+        "weapons_by_day": weapons_by_day(armed),
+    }
+
+
+def publish_business_reports(force: DataFrame, precincts: DataFrame, root: str) -> DataFrame:
+    """Publish every business report as a table `reports.<name>` under `root`, from the gold tables.
+
+    The gold rows are read and enriched once and kept in the executors while
+    all reports are written side by side.  They are committed together: a
+    report that fails raises and leaves all earlier ones readable.
+    Returns (report, row_count, incident_rows), the latter the sum of its counts.
+    """
+    spark, version = force.sparkSession, new_version()
+    enriched = force_enriched(force, precincts).persist()
+    try:
+        enriched.count()
+        reports = business_reports(enriched)
+        tables = {("reports", name): lambda report=report: report for name, report in reports.items()}
+        written = write_side_by_side(spark, tables, root, version)
+    finally:
+        enriched.unpersist()
+    commit(spark, root, version, written, "publish_force_reports")
+
+    def summary(name: str, rows: int) -> tuple[str, int, int]:
+        table = spark.read.parquet(version_path(root, "reports", name, version))
+        count = "incident_count" if "incident_count" in table.columns else "count"
+        return name, rows, table.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+
+    return spark.createDataFrame([summary(name, rows) for _, name, rows in written], "report string, row_count bigint, incident_rows bigint")

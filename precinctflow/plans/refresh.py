@@ -1,27 +1,23 @@
 """Rebuild every silver and gold table from the landed bronze tables, in dependency order.
 
-Each table is published as a new version (see `precinctflow.sources.store`),
-so a rerun gives the same rows, and a run that stops or fails leaves the
-previously published tables intact and readable.  Gold tables read the silver
+All tables are published as one new version (see `precinctflow.sources.store`),
+so a rerun gives the same rows, a run that stops or fails leaves the previously
+published tables intact and readable, and no reader sees half a refresh.  Gold tables read the silver
 versions of the same run, which also cuts the lineage between layers.  Tables
 that do not depend on each other are written side by side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from precinctflow.plans import gold, quality, silver
 from precinctflow.plans.complaints import silver_complaints
 from precinctflow.plans.explore import explore_force, explore_stops
 from precinctflow.schemas import COMPLAINTS, FORCE_INCIDENTS, FORCE_SUBJECTS, PRECINCTS, SHOOTINGS, STOPS
-from precinctflow.sources.store import new_version, publish, version_path
+from precinctflow.sources.store import commit, new_version, version_path, write_side_by_side
 
-Step = tuple[str, str, Callable[[], DataFrame]]
+JOB = "medallion_refresh"
 
 
 def medallion_refresh(
@@ -44,41 +40,35 @@ def medallion_refresh(
     quality.require_schemas(spark, bronze)
     version = new_version()
 
-    def write(step: Step) -> tuple[str, str, int]:
-        layer, name, build = step
-        return layer, name, publish(build(), root, layer, name, version)
-
-    def write_all(steps: list[Step]) -> list[tuple[str, str, int]]:
-        with ThreadPoolExecutor(len(steps)) as pool:
-            running = [pool.submit(inheritable_thread_target(spark)(write), step) for step in steps]
-            return [done.result() for done in running]
-
     def read(layer: str, name: str) -> DataFrame:
         return spark.read.parquet(version_path(root, layer, name, version))
 
-    cleaned: list[Step] = [
-        ("silver", "precincts", lambda: silver.silver_precincts(bronze[PRECINCTS])),
-        ("silver", "shootings", lambda: silver.silver_shootings(bronze[SHOOTINGS])),
-        ("silver", "stops", lambda: silver.silver_stops(bronze[STOPS])),
-        ("silver", "force_incidents", lambda: silver.silver_force_incidents(bronze[FORCE_INCIDENTS])),
-        ("silver", "force_subjects", lambda: silver.silver_force_subjects(bronze[FORCE_SUBJECTS])),
-    ]
+    cleaned = {
+        ("silver", "precincts"): lambda: silver.silver_precincts(bronze[PRECINCTS]),
+        ("silver", "shootings"): lambda: silver.silver_shootings(bronze[SHOOTINGS]),
+        ("silver", "stops"): lambda: silver.silver_stops(bronze[STOPS]),
+        ("silver", "force_incidents"): lambda: silver.silver_force_incidents(bronze[FORCE_INCIDENTS]),
+        ("silver", "force_subjects"): lambda: silver.silver_force_subjects(bronze[FORCE_SUBJECTS]),
+    }
     if with_reports:
-        cleaned += [
-            ("silver", "complaints", lambda: silver_complaints(bronze[COMPLAINTS])),
-            ("explore", "force", lambda: explore_force(bronze[FORCE_INCIDENTS], bronze[FORCE_SUBJECTS])),
-            ("explore", "stops", lambda: explore_stops(bronze[STOPS])),
-        ]
+        cleaned |= {
+            ("silver", "complaints"): lambda: silver_complaints(bronze[COMPLAINTS]),
+            ("explore", "force"): lambda: explore_force(bronze[FORCE_INCIDENTS], bronze[FORCE_SUBJECTS]),
+            ("explore", "stops"): lambda: explore_stops(bronze[STOPS]),
+        }
     if quarantine:
-        rejected = lambda: silver.rejected_rows(bronze[STOPS], bronze[FORCE_INCIDENTS], STOPS, FORCE_INCIDENTS)
-        cleaned.append(("quarantine", "rejected_rows", rejected))
-    written = write_all(cleaned)
-    written += write_all([
-        ("gold", "force_combined", lambda: gold.gold_force_combined(read("silver", "force_incidents"), read("silver", "force_subjects"))),
-        ("gold", "precincts", lambda: read("silver", "precincts")),
-        ("gold", "shootings", lambda: read("silver", "shootings")),
-    ])
+        cleaned["quarantine", "rejected_rows"] = lambda: silver.rejected_rows(
+            bronze[STOPS], bronze[FORCE_INCIDENTS], STOPS, FORCE_INCIDENTS
+        )
+    written = write_side_by_side(spark, cleaned, root, version)
+    written += write_side_by_side(spark, {
+        ("gold", "force_combined"): lambda: gold.gold_force_combined(read("silver", "force_incidents"), read("silver", "force_subjects")),
+        ("gold", "precincts"): lambda: read("silver", "precincts"),
+        ("gold", "shootings"): lambda: read("silver", "shootings"),
+    }, root, version)
     if with_links:
         sources = read("silver", "shootings"), read("gold", "force_combined"), read("silver", "stops")
-        written += [write(("gold", name, lambda name=name: gold.link_by_name(name, *sources))) for name, *_ in gold.GOLD_LINKS]
+        for name, *_ in gold.GOLD_LINKS:
+            written += write_side_by_side(spark, {("gold", name): lambda name=name: gold.link_by_name(name, *sources)}, root, version)
+    commit(spark, root, version, written, JOB)
     return spark.createDataFrame(written, "layer string, table_name string, row_count bigint")

@@ -1,23 +1,29 @@
 """Publishing layer tables so that a failed or interrupted run never damages the published copy.
 
 Each write goes to a new version folder `<root>/<layer>/<name>/<version>`.
-Only after the write has committed is a one-row marker added under
-`<root>/_published/layer=<layer>/table=<name>/`.  Readers take the newest
-marked version, so a table is never read and overwritten in the same step,
-and an interrupted run leaves the previous version in place.
+Only after all writes of a run have finished is one commit file added under
+`<root>/_published/`, with a row for each table.  Readers take the newest
+committed version, so a table is never read and overwritten in the same step,
+an interrupted run leaves the previous versions in place, and tables that are
+committed together are never seen one without the other.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+COMMIT = "version string, path string, row_count bigint, layer string, table string, job string"
+
+
 def new_version() -> str:
     """A version label that sorts by creation time."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -28,26 +34,56 @@ def version_path(root: str, layer: str, name: str, version: str) -> str:
     return f"{root}/{layer}/{name}/{version}"
 
 
+def write_version(df: DataFrame, root: str, layer: str, name: str, version: str) -> int:
+    """Write `df` as a version of `layer.name` that readers do not see before it is committed; returns its row count."""
+    path = version_path(root, layer, name, version)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
+
+
+def commit(spark: SparkSession, root: str, version: str, written: Sequence[tuple[str, str, int]], job: str = "publish") -> None:
+    """Make written tables (layer, name, row count) visible, all at once.
+
+    The rows go into a single file, which appears whole or not at all.
+    """
+    rows = [(version, version_path(root, layer, name, version), n, layer, name, job) for layer, name, n in written]
+    spark.createDataFrame(rows, COMMIT).coalesce(1).write.mode("append").json(f"{root}/_published")
+
+
 def publish(df: DataFrame, root: str, layer: str, name: str, version: str | None = None) -> int:
-    """Write `df` as a new version of `layer.name` and mark it published; returns its row count.
+    """Write `df` as a new version of `layer.name` and commit it; returns its row count.
 
     Errors propagate: a failed write raises and publishes nothing.
     """
-    spark = df.sparkSession
     version = version or new_version()
-    path = version_path(root, layer, name, version)
-    df.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    marker = spark.createDataFrame([(version, path, rows)], "version string, path string, row_count bigint")
-    marker.write.mode("append").json(f"{root}/_published/layer={layer}/table={name}")
+    rows = write_version(df, root, layer, name, version)
+    commit(df.sparkSession, root, version, [(layer, name, rows)])
     return rows
 
 
+def write_side_by_side(spark: SparkSession, tables: dict[tuple[str, str], Callable[[], DataFrame]], root: str, version: str) -> list[tuple[str, str, int]]:
+    """Write tables that do not depend on each other at the same time, uncommitted: (layer, name, row count) of each."""
+
+    def write(key: tuple[str, str]) -> tuple[str, str, int]:
+        return *key, write_version(tables[key](), root, *key, version)
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write), key) for key in tables]
+        return [done.result() for done in running]
+
+
 def published_versions(spark: SparkSession, root: str) -> DataFrame:
-    """(layer, table, version, path, row_count) of every published version."""
-    return spark.read.schema(
-        "version string, path string, row_count bigint, layer string, table string"
-    ).json(f"{root}/_published")
+    """(version, path, row_count, layer, table, job) of every published version."""
+    return spark.read.schema(COMMIT).json(f"{root}/_published")
+
+
+def tables_of_newest(spark: SparkSession, root: str, job: str) -> dict[tuple[str, str], str]:
+    """(layer, table) and path of everything that the last finished run of `job` committed."""
+    runs = published_versions(spark, root).where(F.col("job") == job)
+    found = runs.groupBy("version").agg(F.collect_list(F.struct("layer", "table", "path")).alias("tables")).orderBy(F.desc("version")).first()
+    if found is None:
+        raise FileNotFoundError(f"no finished {job} under {root}")
+    return {(row["layer"], row["table"]): row["path"] for row in found["tables"]}
 
 
 def read_published(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
