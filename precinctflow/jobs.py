@@ -21,12 +21,13 @@ from precinctflow.operators.profiling import (
 )
 from precinctflow.plans import complaint_reports as cr
 from precinctflow.plans import force_reports as fr
-from precinctflow.plans import activity, gold, quality, silver
+from precinctflow.plans import activity, gold, quality, silver, sync_profiles
 from precinctflow.plans import stop_reports as sr
 from precinctflow.plans.complaints import complaints_refresh as refresh_complaints
 from precinctflow.plans.complaints import conform_offenses, silver_complaints as build_silver_complaints
 from precinctflow.plans.explore import explore_force as build_explore_force
 from precinctflow.plans.explore import explore_stops as build_explore_stops
+from precinctflow.plans.explore import stops_head_tail as first_and_last_stops
 from precinctflow.plans.refresh import medallion_refresh as run_refresh
 from precinctflow.plans.sql_query import VICTIMS_BY_NEIGHBORHOOD, query_tables
 from precinctflow.schemas import (
@@ -34,6 +35,7 @@ from precinctflow.schemas import (
     EXPLORE_STOP_COLUMNS,
     FORCE_INCIDENTS,
     FORCE_SUBJECTS,
+    LANDED_TABLES,
     PRECINCTS,
     RAW_TABLES,
     SHOOTING_CATEGORICAL,
@@ -249,6 +251,16 @@ def incident_density_grid(spark: SparkSession, base: str) -> DataFrame:
     return activity.incident_density_grid(read_raw(spark, base, COMPLAINTS), read_raw(spark, base, SHOOTINGS), read_raw(spark, base, STOPS))
 
 
+def stops_vs_suspects_by_race(spark: SparkSession, base: str) -> DataFrame:
+    """Per precinct, the races of people stopped against those of suspects named in complaints."""
+    return activity.stops_vs_suspects_by_race(silver_stops(spark, base), conform_offenses(read_raw(spark, base, COMPLAINTS)))
+
+
+def complaints_period_report(spark: SparkSession, base: str) -> DataFrame:
+    """Complaints per area and offense in the latest week, 28 days and year to date, against a year before."""
+    return cr.period_report(_complaints_fixed(spark, base))
+
+
 # ---- data quality -------------------------------------------------------------------------------
 
 
@@ -318,6 +330,26 @@ def stops_numeric_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return approx_quantiles(read_raw(spark, base, STOPS), STOP_NUMERIC_COLUMNS, QUANTILE_PROBS)
 
 
+def stops_head_tail(spark: SparkSession, base: str) -> DataFrame:
+    """The first and the last five landed stops, in landing order."""
+    return first_and_last_stops(read_raw(spark, base, STOPS))
+
+
+def sync_column_profile(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Rows, missing values and distinct values so far of every landed column, per sync.
+
+    With the same `root`, a later run profiles only the syncs that landed since.
+    """
+    folder = root or run_folder(spark, "sync_column_profile")
+    report = None
+    for table in LANDED_TABLES:
+        sync_profiles.add_syncs(read_raw(spark, base, table), folder, table)
+        rows = sync_profiles.profile_report(sync_profiles.stored_profiles(spark, folder, table))
+        rows = rows.select(F.lit(table).alias("table_name"), "*")
+        report = rows if report is None else report.unionAll(rows)
+    return report
+
+
 def force_value_counts(spark: SparkSession, base: str) -> DataFrame:
     """Frequencies of the categorical silver force columns, NULL included."""
     return quality.categorical_value_counts(

@@ -37,3 +37,18 @@ def rank_all(df: DataFrame, metric: str, tie_breakers: Sequence[str], rank_col:
     """
     w = Window.orderBy(F.desc(metric), *[F.asc(t) for t in tie_breakers])
     return df.withColumn(rank_col, F.row_number().over(w))
+
+
+def head_and_tail(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
+    """The first and last `k` rows by ascending `order`: `part` (head or tail), `position` from 1, and all columns.
+
+    Each task keeps only its own `k` best rows, so nothing is sorted as a
+    whole.  With fewer than `2 * k` rows, some are in both parts.
+    """
+    ascending = [F.asc(c) for c in order]
+    position = F.row_number().over(Window.orderBy(*ascending)).cast("int")
+    parts = [
+        df.orderBy(*sorting).limit(k).select(F.lit(part).alias("part"), position.alias("position"), "*")
+        for part, sorting in (("head", ascending), ("tail", [F.desc(c) for c in order]))
+    ]
+    return parts[0].unionAll(parts[1])

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from precinctflow.functions import recode
+from precinctflow.rules import COMPLAINT_RACES, SHOOTING_RACE_LABELS
+
 #: Days before and after a shooting over which stops are counted.
 DAYS_AROUND = 7
 #: Side of a grid cell, in feet.
@@ -91,3 +94,25 @@ def incident_density_grid(complaints: DataFrame, shootings: DataFrame, stops: Da
         "shooting_victims": (shootings, feet("x_coord_cd"), feet("y_coord_cd")),
         "stops": (stops, feet("stop_location_x"), feet("stop_location_y")),
     })
+
+
+def stops_vs_suspects_by_race(stops: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Per precinct and race, people stopped next to suspects named in complaints, as counts, shares and their ratio.
+
+    `complaints` are those with an analysed offense, with races as reported, so
+    no imputed race counts.  Rows without one of the six races or without a
+    precinct are left out.
+    """
+    def counted(rows: DataFrame, precinct: str, race: str, name: str) -> DataFrame:
+        named = rows.select(F.col(precinct).cast("int").alias("precinct"), recode(race, SHOOTING_RACE_LABELS).alias("race"))
+        known = [SHOOTING_RACE_LABELS.get(r, r) for r in COMPLAINT_RACES]
+        return named.where(F.col("race").isin(known)).dropna().groupBy("precinct", "race").agg(F.count("*").alias(name))
+
+    both = counted(stops, "stop_location_precinct", "suspect_race_description", "stops").join(
+        counted(complaints, "addr_pct_cd", "susp_race", "suspects"), ["precinct", "race"], "full"
+    ).fillna(0, ["stops", "suspects"])
+    whole = Window.partitionBy("precinct")
+    for name, share in (("stops", "stop_share"), ("suspects", "suspect_share")):
+        total = F.sum(name).over(whole)
+        both = both.withColumn(share, F.when(total > 0, F.col(name) / total))
+    return both.withColumn("ratio", F.when(F.col("suspect_share") > 0, F.col("stop_share") / F.col("suspect_share")))

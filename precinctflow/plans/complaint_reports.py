@@ -86,3 +86,28 @@ def report_delay(silver: DataFrame) -> DataFrame:
         F.percentile("d", 0.9).alias("p90_days"),
         F.max("d").cast("int").alias("max_days"),
     )
+
+
+def period_report(silver: DataFrame) -> DataFrame:
+    """Complaints per area and offense in the latest week, 28 days and year to date, and in the same periods a year before.
+
+    The latest report date ends all periods.  Complaints are counted once per
+    borough, precinct and offense, and those counts are then summed for each area.
+    """
+    reported = silver.where(F.col("rpt_dt").isNotNull()).select("rpt_dt", "boro_nm", "addr_pct_cd", "ofns_desc")
+    last = reported.agg(F.max("rpt_dt").alias("day")).select("day", F.add_months("day", -12).alias("day_before"))
+    counts = {}
+    for suffix in ("", "_before"):
+        day = F.col(f"day{suffix}")
+        for name, start in (("week", F.date_sub(day, 6)), ("days28", F.date_sub(day, 27)), ("year", F.trunc(day, "year"))):
+            counts[name + suffix] = F.count_if(F.col("rpt_dt").between(start, day))
+    names = ["week", "week_before", "days28", "days28_before", "year", "year_before"]
+    small = reported.join(F.broadcast(last)).groupBy("boro_nm", "addr_pct_cd", "ofns_desc").agg(*[counts[n].alias(n) for n in names])
+    levels = (("city", F.lit("CITY")), ("borough", F.col("boro_nm")), ("precinct", F.col("addr_pct_cd").cast("string")))
+    areas = F.array(*[F.struct(F.lit(level).alias("area_level"), area.alias("area")) for level, area in levels])
+    summed = (
+        small.select(F.inline(areas), "ofns_desc", *names).where(F.col("area").isNotNull())
+        .groupBy("area_level", "area", "ofns_desc").agg(*[F.sum(n).alias(n) for n in names])
+    )
+    change = F.when(F.col("year_before") > 0, 100.0 * (F.col("year") - F.col("year_before")) / F.col("year_before"))
+    return summed.where(F.greatest(*names) > 0).withColumn("year_change_pct", change)

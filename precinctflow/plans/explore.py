@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from precinctflow.functions import (
     hour_of_day,
@@ -16,9 +17,11 @@ from precinctflow.functions.dates import ISO_DATE, US_DATE
 from precinctflow.operators.cleaning import drop_missing, nullify
 from precinctflow.operators.impute import impute_median
 from precinctflow.operators.joins import join_using
+from precinctflow.operators.ranking import head_and_tail
 from precinctflow.rules import EXPLORE_NA_TOKENS, EXPLORE_STOP_NULL_TOKENS, TITLE_BOROUGH_CODES
 from precinctflow.schemas import (
     EXPLORE_FORCE_COLUMNS,
+    EXPLORE_STOP_COLUMNS,
     EXPLORE_STOP_DROPPED,
     FORCE_SUBJECT_DROPPED,
     INGESTION_COLUMNS,
@@ -63,3 +66,7 @@ def explore_stops(raw: DataFrame) -> DataFrame:
     return df.withColumn("stop_frisk_hour", hour_of_day("stop_frisk_time"))
 
 
+def stops_head_tail(raw: DataFrame, k: int = 5) -> DataFrame:
+    """The first and last `k` landed stops in landing order, as the exploration path shows them."""
+    picked = head_and_tail(raw, ["_extracted_at", "_raw_id"], k).withColumn("landed_id", F.col("_raw_id"))
+    return explore_stops(picked).select("part", "position", F.col("landed_id").alias("_raw_id"), *EXPLORE_STOP_COLUMNS)
