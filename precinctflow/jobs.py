@@ -8,6 +8,9 @@ ones they are read as they are, and nothing is cleaned again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from precinctflow.plans import complaint_reports as cr
 from precinctflow.plans import force_reports as fr
 from precinctflow.plans import activity, gold, quality, silver, sync_profiles
 from precinctflow.plans import stop_reports as sr
+from precinctflow.plans.city_events import city_events
 from precinctflow.plans.complaints import complaints_refresh as refresh_complaints
 from precinctflow.plans.complaints import conform_offenses, silver_complaints as build_silver_complaints
 from precinctflow.plans.explore import explore_force as build_explore_force
@@ -44,7 +48,7 @@ from precinctflow.schemas import (
 )
 from precinctflow.session import run_folder
 from precinctflow.sources import current
-from precinctflow.sources.store import is_published, published_or_built, read_published
+from precinctflow.sources.store import is_published, publish, published_or_built, read_published
 from precinctflow.sources.tables import read_raw, table_path
 from precinctflow.streaming.incremental import silver_stops_stream
 
@@ -672,19 +676,31 @@ def publish_force_reports(spark: SparkSession, base: str, root: str | None = Non
     return fr.publish_business_reports(read_published(spark, base, "gold", "force_combined"), read_published(spark, base, "gold", "precincts"), folder)
 
 
+def gold_city_events(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Publish all stops, shootings, force incidents and complaints as one gold table of events, and return it."""
+    folder = root or run_folder(spark, "gold_city_events")
+    publish(city_events(*(read_raw(spark, base, name) for name in (STOPS, SHOOTINGS, FORCE_INCIDENTS, COMPLAINTS))), folder, "gold", "events")
+    return read_published(spark, folder, "gold", "events")
+
+
 def merge_landed_syncs(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Bring the current tables of stops and force incidents up to date: one row per record, with its number of versions.
 
     With the same `root`, a later run merges only the syncs that landed since.
     """
     folder = root or run_folder(spark, "merge_landed_syncs")
-    parts = []
-    for table, key in ((STOPS, "stop_id_anony"), (FORCE_INCIDENTS, "tri_incident_number")):
+
+    def records(table: str, key: str) -> DataFrame:
         current.bring_up_to_date(read_raw(spark, base, table), folder, table, key)
-        parts.append(current.read_current(spark, folder, table).select(
+        return current.read_current(spark, folder, table).select(
             F.lit(table).alias("table_name"), F.col(key).alias("record_id"), "_raw_id", "_extracted_at", current.versions().alias("versions")
-        ))
-    return parts[0].unionAll(parts[1])
+        )
+
+    # The tables do not depend on each other, so they are merged side by side.
+    with ThreadPoolExecutor(2) as pool:
+        merge = inheritable_thread_target(spark)(records)
+        stops, incidents = pool.map(merge, (STOPS, FORCE_INCIDENTS), ("stop_id_anony", "tri_incident_number"))
+    return stops.unionAll(incidents)
 
 
 def run_sql(spark: SparkSession, base: str, text: str = VICTIMS_BY_NEIGHBORHOOD, root: str | None = None) -> DataFrame:

@@ -110,8 +110,14 @@ def skew_join(
     where they went before.  After the join each pair is repeated by its copy
     count.  Keys with few pairs are neither collapsed nor copied.  Columns must
     be groupable (no map columns).
+
+    The keys are counted when the join is built; if none needs splitting, a
+    plain shuffle join reads each side once.
     """
     plan = split_plan(left, right, left_key, right_key, pairs_per_task)
+    if plan.where((F.col("_left_splits") > 1) | (F.col("_right_splits") > 1)).isEmpty():
+        ls, rs = left.alias("_l"), right.alias("_r")
+        return ls.join(rs, F.col(f"_l.`{left_key}`") == F.col(f"_r.`{right_key}`")).select("_l.*", "_r.*")
 
     def prepare(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
         cols = [F.col(f"`{c}`") for c in df.columns]
