@@ -199,8 +199,11 @@ def best_collocations(totals: DataFrame, found: DataFrame, most: int = MOST_PER_
     free = weakest.join(around, ["lang", "phrase"], "left").where(
         F.coalesce(100 * F.col("longer") < COVERED_PERCENT * F.col("a"), F.lit(True))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    # Each task's best are found first, so the last ranking does not read all phrases of a language.
+    ranked = free.withColumn("task", F.spark_partition_id())
+    for groups in (["lang", "task"], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score"
     )
