@@ -32,6 +32,7 @@ from precinctflow.plans.complaints import conform_offenses, silver_complaints as
 from precinctflow.plans.explore import explore_force as build_explore_force
 from precinctflow.plans.explore import explore_stops as build_explore_stops
 from precinctflow.plans.explore import stops_head_tail as first_and_last_stops
+from precinctflow.plans.near_repeats import near_repeats
 from precinctflow.plans.refresh import medallion_refresh as run_refresh
 from precinctflow.plans.sql_query import VICTIMS_BY_NEIGHBORHOOD, query_tables
 from precinctflow.schemas import (
@@ -265,6 +266,11 @@ def complaints_period_report(spark: SparkSession, base: str) -> DataFrame:
     return cr.period_report(_complaints_fixed(spark, base))
 
 
+def near_repeat_complaints(spark: SparkSession, base: str) -> DataFrame:
+    """Per offense, how often one complaint is soon followed by another close by, against chance."""
+    return near_repeats(conform_offenses(read_raw(spark, base, COMPLAINTS)))
+
+
 # ---- data quality -------------------------------------------------------------------------------
 
 

@@ -230,11 +230,14 @@ EXPLORE_STOPS_SQL = (
 )
 
 _OFFENSE = _map("ofns_desc", OFFENSE_RENAMES)
-COMPLAINTS_OFFENSE_CONFORM_SQL = (
-    f"SELECT cmplnt_num, {_OFFENSE} AS ofns_desc FROM complaint_records "
+_ANALYSED = (
     "WHERE addr_pct_cd IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL "
     f"AND ofns_desc IS DISTINCT FROM '(null)' AND {_OFFENSE} IN {_in(OFFENSES_KEPT)}"
 )
+COMPLAINTS_OFFENSE_CONFORM_SQL = (
+    f"SELECT cmplnt_num, {_OFFENSE} AS ofns_desc FROM complaint_records "
+    f"{_ANALYSED}"
+)
 
 
 def _complaint_date(expr: str) -> str:
@@ -255,8 +258,7 @@ _COMPLAINTS_FIXED = (
     f"{_complaint_date('rpt_dt')} AS rpt_dt, "
     f"CASE WHEN boro_nm = '(null)' THEN {_RANGE_LABEL} ELSE boro_nm END AS boro_nm, "
     f"{_OFFENSE} AS ofns_desc FROM complaint_records "
-    "WHERE addr_pct_cd IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL "
-    f"AND ofns_desc IS DISTINCT FROM '(null)' AND {_OFFENSE} IN {_in(OFFENSES_KEPT)}"
+    f"{_ANALYSED}"
 )
 
 
@@ -490,6 +492,27 @@ _REPORT_DELAY = _with(
     sc=_COMPLAINTS_FIXED,
 )
 
+# Compares every pair of incidents of an offense.
+_NEAR_REPEATS = f"""
+WITH i AS (
+    SELECT *, row_number() OVER () AS id FROM (
+        SELECT DISTINCT cmplnt_num, {_OFFENSE} AS ofns_desc, x_coord_cd AS x, y_coord_cd AS y, {_complaint_date("cmplnt_fr_dt")} AS d
+        FROM complaint_records {_ANALYSED})
+    WHERE x IS NOT NULL AND y IS NOT NULL AND d IS NOT NULL
+), p AS (
+    SELECT a.ofns_desc, (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 1000000 AS near, abs(a.d - b.d) <= 14 AS soon
+    FROM i a JOIN i b ON a.ofns_desc = b.ofns_desc AND a.id < b.id
+), c AS (
+    SELECT ofns_desc, count(*) AS pairs, count(*) FILTER (near) AS near, count(*) FILTER (soon) AS soon,
+        count(*) FILTER (near AND soon) AS near_soon FROM p GROUP BY ofns_desc
+), r AS (
+    SELECT ofns_desc, incidents, coalesce(near, 0) AS near_pairs, coalesce(soon, 0) AS soon_pairs,
+        coalesce(near_soon, 0) AS near_soon_pairs, coalesce(CAST(near AS DOUBLE) * soon / pairs, 0) AS expected_pairs
+    FROM (SELECT ofns_desc, count(*) AS incidents FROM i GROUP BY ofns_desc) LEFT JOIN c USING (ofns_desc)
+)
+SELECT *, CASE WHEN expected_pairs > 0 THEN near_soon_pairs / expected_pairs END AS ratio FROM r
+"""
+
 _PRECINCT_SHARE = _with(
     "SELECT stop_location_boro_name, stop_location_precinct, count(*) AS count, "
     "count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY stop_location_boro_name) AS percent, "
@@ -502,6 +525,7 @@ REFERENCE_SQL: dict[str, str] = {
     "force_subjects_per_incident": _SUBJECTS_PER_INCIDENT,
     "complaints_report_delay": _REPORT_DELAY,
     "stops_precinct_share": _PRECINCT_SHARE,
+    "near_repeat_complaints": _NEAR_REPEATS,
     "silver_precincts": SILVER_PRECINCTS_SQL,
     "silver_shootings": SILVER_SHOOTINGS_SQL,
     "silver_stops": SILVER_STOPS_SQL,
