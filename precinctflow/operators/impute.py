@@ -12,18 +12,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from precinctflow.operators.quantiles import exact_quantiles
+
 
 def impute_median(
-    df: DataFrame, col: str, source: DataFrame | None = None, accuracy: int | None = None
+    df: DataFrame, col: str, source: DataFrame | None = None, accuracy: int | None = None, many_values: bool = False
 ) -> DataFrame:
     """Fill NULLs in `col` with the exact (interpolated) median of `source[col]`.
 
     The median is an exact percentile aggregate, whose state grows with the
     number of distinct values; use it for low-cardinality measures such as
-    ages.  For continuous measures pass `accuracy` to use a bounded sketch
-    (rank error at most 1/accuracy) instead.
+    ages.  For continuous measures pass `many_values` to find the same median
+    over many tasks, or `accuracy` to use a bounded sketch (rank error at most
+    1/accuracy) instead.
     """
     source = df if source is None else source
+    if many_values:
+        median = exact_quantiles(source, [], col, [0.5]).select(F.col("quantiles")[0]).scalar()
+        return df.withColumn(col, F.coalesce(F.col(col), median))
     stat = F.median(col) if accuracy is None else F.percentile_approx(col, 0.5, accuracy)
     median = source.agg(stat).scalar()
     return df.withColumn(col, F.coalesce(F.col(col), median))

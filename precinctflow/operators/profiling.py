@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from precinctflow.functions import looks_missing, to_number
+from precinctflow.operators.quantiles import quantile, ranked_values
+from precinctflow.operators.ranking import running_totals
 
 
 def _quote(name: str) -> str:
@@ -127,15 +129,16 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, pre
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], dropna: bool = False) -> DataFrame:
-    """(column_name, value, count, rank): frequencies per column, largest first, NULL last on ties."""
-    from pyspark.sql import Window
+    """(column_name, value, count, rank): frequencies per column, largest first, NULL last on ties.
 
+    The ranks come from many tasks, so a column may hold any number of values.
+    """
     long = unpivot_text(df, cols)
     if dropna:
         long = long.where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count("*").alias("count"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc_nulls_last("value"))
-    return counts.withColumn("rank", F.row_number().over(w))
+    counts = long.groupBy("column_name", "value").agg(F.count("*").alias("count"), F.lit(1).alias("_one"))
+    ranked = running_totals(counts, ["column_name"], [F.desc("count"), F.asc_nulls_last("value")], "_one")
+    return ranked.select("column_name", "value", "count", F.col("upto").cast("int").alias("rank"))
 
 
 def numeric_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -147,29 +150,23 @@ def numeric_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: n, mean, sample deviation, min, exact interpolated quartiles, max.
 
-    One shuffle: values are unpivoted and grouped by column; the exact
-    percentile keeps one count per distinct value, which suits measures with
-    a bounded domain (ages, heights, durations).
+    All follow from the counts of the distinct values, which are ranked over
+    many tasks, so a column may hold any number of values.
     """
-    stats = numeric_long(df, cols).groupBy("column_name").agg(
-        F.count("x").alias("n"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("stddev"),
+    values = ranked_values(numeric_long(df, cols), ["column_name"], "x")
+    means = values.groupBy("column_name").agg((F.sum(F.col("n") * F.col("x")) / F.sum("n")).alias("mean"))
+    squares = F.sum(F.col("n") * (F.col("x") - F.col("mean")) * (F.col("x") - F.col("mean")))
+    stats = values.join(means, "column_name").groupBy("column_name").agg(
+        F.sum("n").alias("n"),
+        F.max("mean").alias("mean"),
+        F.when(F.sum("n") > 1, F.sqrt(F.try_divide(squares, F.sum("n") - 1))).alias("stddev"),
         F.min("x").alias("min"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+        *[quantile("x", p).alias(name) for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))],
         F.max("x").alias("max"),
     )
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(stats, "column_name", "left").select(
-        "column_name",
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        "mean",
-        "stddev",
-        "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
-        "max",
+        "column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "stddev", "min", "q25", "q50", "q75", "max"
     )
 
 

@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from precinctflow.session import run_folder
 
 
 def top_k_per_group(
@@ -52,3 +55,27 @@ def head_and_tail(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
         for part, sorting in (("head", ascending), ("tail", [F.desc(c) for c in order]))
     ]
     return parts[0].unionAll(parts[1])
+
+
+def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], weight: str, upto: str = "upto", total: str = "total") -> DataFrame:
+    """Add the sum of `weight` over the rows of a group up to each row (`upto`), and over the whole group (`total`).
+
+    No task holds a whole group.  Rows are sorted into ranges of about equal
+    size and written to the shared folder; a row's total is that of the earlier
+    ranges plus that within its own.  Only one row per range and group is
+    summed in one place.  `order` must leave no ties within a group, and
+    missing group keys form a group.
+    """
+    folder = run_folder(df.sparkSession, "running_totals")
+    keys = [F.col(f"`{c}`") for c in by]
+    # Written once, as the ranges could fall differently if Spark computed them again.
+    df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    placed = df.sparkSession.read.schema(StructType([*df.schema.fields, StructField("_range", IntegerType())])).parquet(folder)
+    group = Window.partitionBy(*by)
+    earlier = F.sum("_sum").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = placed.groupBy(*keys, "_range").agg(F.sum(weight).alias("_sum")).select(
+        F.struct("_range", *keys).alias("_place"), F.coalesce(earlier, F.lit(0)).alias("_earlier"), F.sum("_sum").over(group).alias(total)
+    )
+    own = F.sum(weight).over(Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    summed = placed.withColumn("_own", own).join(ranges, F.struct("_range", *keys).eqNullSafe(F.col("_place")))
+    return summed.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_earlier") + F.col("_own")).alias(upto), total)

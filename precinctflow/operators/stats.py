@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from precinctflow.operators.quantiles import exact_quantiles
+
 
 def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     """(bin, lo, hi, count) over `bins` equal-width bins from the minimum to the maximum.
@@ -58,23 +60,25 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, by: str, col: str, accuracy: int | None = None) -> DataFrame:
+def box_stats(df: DataFrame, by: str, col: str, accuracy: int | None = None, many_values: bool = False) -> DataFrame:
     """Per group: n, exact interpolated quartiles, IQR, whiskers at the furthest values within 1.5 IQR, outliers.
 
     Two passes: grouped exact percentiles, then the per-group fences (one row
     per group, broadcast by size) are joined back for the whisker and outlier
-    aggregates.
+    aggregates.  The percentiles of a group keep one count per distinct value
+    in one task.  For continuous measures, `many_values` finds the same ones
+    over many tasks, and `accuracy` switches to bounded sketches.
     """
     vals = df.select(F.col(by).alias("g"), F.col(col).cast("double").alias("x")).where(
         F.col("g").isNotNull() & F.col("x").isNotNull()
     )
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    # Exact quartiles keep one count per distinct value; `accuracy` switches to bounded sketches.
-    quartiles = F.percentile("x", probs) if accuracy is None else F.percentile_approx("x", probs, accuracy)
-    q = vals.groupBy("g").agg(
-        F.count("*").alias("n"),
-        quartiles.alias("_q"),
-    ).select(
+    if many_values:
+        found = exact_quantiles(vals, ["g"], "x", [0.25, 0.5, 0.75], "_q")
+    else:
+        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        quartiles = F.percentile("x", probs) if accuracy is None else F.percentile_approx("x", probs, accuracy)
+        found = vals.groupBy("g").agg(F.count("*").alias("n"), quartiles.alias("_q"))
+    q = found.select(
         "g",
         "n",
         F.col("_q")[0].alias("q1"),
