@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from precinctflow.session import run_folder
+from precinctflow.session import written_once
 
 
 def top_k_per_group(
@@ -66,11 +65,9 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], we
     summed in one place.  `order` must leave no ties within a group, and
     missing group keys form a group.
     """
-    folder = run_folder(df.sparkSession, "running_totals")
     keys = [F.col(f"`{c}`") for c in by]
-    # Written once, as the ranges could fall differently if Spark computed them again.
-    df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
-    placed = df.sparkSession.read.schema(StructType([*df.schema.fields, StructField("_range", IntegerType())])).parquet(folder)
+    # The ranges could fall differently if Spark computed them again.
+    placed = written_once(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "running_totals")
     group = Window.partitionBy(*by)
     earlier = F.sum("_sum").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
     ranges = placed.groupBy(*keys, "_range").agg(F.sum(weight).alias("_sum")).select(

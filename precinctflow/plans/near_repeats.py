@@ -17,6 +17,7 @@ from precinctflow.functions import parse_date_lenient
 from precinctflow.functions.dates import US_DATE
 from precinctflow.operators.joins import skew_join
 from precinctflow.rules import COMPLAINT_YEAR_RANGE
+from precinctflow.session import written_once
 
 #: Incidents at most this many feet apart are near each other.
 NEAR_FEET = 1000
@@ -71,7 +72,7 @@ def near_repeats(complaints: DataFrame) -> DataFrame:
         "cmplnt_num", "ofns_desc", F.col("x_coord_cd").cast("bigint").alias("x"), F.col("y_coord_cd").cast("bigint").alias("y"),
         F.unix_date(parse_date_lenient("cmplnt_fr_dt", [US_DATE], COMPLAINT_YEAR_RANGE)).cast("bigint").alias("day"),
     ).dropna().distinct()
-    points = incidents.groupBy("ofns_desc", "x", "y", "day").agg(F.count("*").alias("n"))
+    points = written_once(incidents.groupBy("ofns_desc", "x", "y", "day").agg(F.count("*").alias("n")), "near_repeats")
     places = points.groupBy("ofns_desc", "x", "y").agg(F.sum("n").alias("n"))
     days = points.groupBy("ofns_desc", "day").agg(F.sum("n").alias("n"))
 

@@ -1,33 +1,13 @@
 """Reference SQL (DuckDB dialect) for jobs whose result SQL can state exactly.
 
 Each constant is a complete query over the raw tables, registered as views
-under their table names.  They are an independent statement of the cleaning
-rules in `precinctflow.rules`, used by the tests to check the Spark jobs.
+under their table names.  They state the cleaning rules and their values a
+second time, so that the tests can check the Spark jobs against them.
 Layer tables appear as common table expressions built from shared pieces.
 """
 
 from __future__ import annotations
 
-from precinctflow.rules import (
-    AGE_CATEGORIES,
-    BOROUGHS,
-    COMPLAINT_YEAR_RANGE,
-    EXPLORE_NA_TOKENS,
-    OFFENSE_RENAMES,
-    OFFENSES_KEPT,
-    PATROL_BOROUGH_CODES,
-    PRECINCT_RANGES,
-    SEX_LABELS,
-    SHOOTING_BAD_AGE_GROUPS,
-    SHOOTING_NULL_TOKENS,
-    SHOOTING_RACE_LABELS,
-    STOP_BOROUGH_CODES,
-    STOP_NULL_TOKENS,
-    STOP_RACE_LABELS,
-    SUBJECT_RACE_LABELS,
-    TITLE_BOROUGH_CODES,
-    WEAPON_LABELS,
-)
 from precinctflow.schemas import (
     SHOOTING_CATEGORICAL,
     SILVER_SHOOTING_COLUMNS,
@@ -35,6 +15,56 @@ from precinctflow.schemas import (
     STOP_NULLED_COLUMNS,
 )
 
+# The expected values, stated apart from `precinctflow.rules`, so that a wrong value there shows.
+AGE_CATEGORIES = [
+    (0.0, 18.0, "<18", 1), (18.0, 25.0, "18-24", 2), (25.0, 45.0, "25-44", 3), (45.0, 65.0, "45-64", 4),
+    (65.0, float("inf"), "65+", 5),
+]
+BOROUGHS = ["MANHATTAN", "BRONX", "BROOKLYN", "QUEENS", "STATEN ISLAND"]
+COMPLAINT_YEAR_RANGE = (1678, 2261)
+EXPLORE_NA_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-nan", "#N/A", "<NA>"]
+OFFENSE_RENAMES = {
+    "MURDER & NON-NEGL. MANSLAUGHTER": "MURDER", "GRAND LARCENY OF MOTOR VEHICLE": "GRAND LARCENY",
+    "FELONY ASSAULT": "ASSAULT", "ASSAULT 3 & RELATED OFFENSES": "ASSAULT",
+    "PROSTITUTION & RELATED OFFENSES": "PROSTITUTION", "UNLAWFUL POSS. WEAP. ON SCHOOL": "POSSESSION OF WEAPONS",
+    "DANGEROUS WEAPONS": "POSSESSION OF WEAPONS", "FELONY SEX CRIMES": "SEX CRIMES",
+    "HOMICIDE-NEGLIGENT,UNCLASSIFIE": "HOMICIDE", "HOMICIDE-NEGLIGENT-VEHICLE": "HOMICIDE",
+    "KIDNAPPING & RELATED OFFENSES": "KIDNAPPING", "HARRASSMENT 2": "HARRASSMENT",
+    "OFF. AGNST PUB ORD SENSBLTY &": "OFFENSES AGAINST PUBLIC ORDER/ADMINISTRATION",
+}
+OFFENSES_KEPT = [
+    "RAPE", "GRAND LARCENY", "ASSAULT", "ROBBERY", "POSSESSION OF WEAPONS", "MURDER", "BURGLARY", "SEX CRIMES",
+    "DANGEROUS DRUGS", "KIDNAPPING", "PROSTITUTION", "HARRASSMENT", "HOMICIDE", "OFFENSES RELATED TO CHILDREN",
+    "OFFENSES AGAINST PUBLIC ORDER/ADMINISTRATION",
+]
+PATROL_BOROUGH_CODES = {
+    "PBBX": "BRONX", "PBSI": "STATEN ISLAND", "PBMN": "MANHATTAN", "PBMS": "MANHATTAN", "PBBN": "BROOKLYN",
+    "PBBS": "BROOKLYN", "PBQS": "QUEENS", "PBQN": "QUEENS",
+}
+PRECINCT_RANGES = [
+    (1, 35, "MANHATTAN"), (40, 53, "BRONX"), (60, 95, "BROOKLYN"), (100, 116, "QUEENS"), (120, 124, "STATEN ISLAND"),
+]
+SEX_LABELS = {"M": "MALE", "F": "FEMALE"}
+SHOOTING_BAD_AGE_GROUPS = ["224", "1020", "940", "1022"]
+SHOOTING_NULL_TOKENS = ["(null)", "Nan", "NONE", "nan", "U", "UNKNOWN"]
+SHOOTING_RACE_LABELS = {"ASIAN / PACIFIC ISLANDER": "ASIAN/PACIFIC ISLANDER"}
+STOP_BOROUGH_CODES = {
+    "PBBX": "BRONX", "PBSI": "STATEN ISLAND", "PBMN": "MANHATTAN", "PBMS": "MANHATTAN", "PBBN": "BROOKLYN",
+    "PBBS": "BROOKLYN", "PBQS": "QUEENS", "PBQN": "QUEENS", "STATEN IS": "STATEN ISLAND",
+}
+STOP_NULL_TOKENS = ["(null)", "NaN", "(", "NULL", "(nu", "#N/A"]
+STOP_RACE_LABELS = {
+    "ASIAN / PACIFIC ISLANDER": "ASIAN/PACIFIC ISLANDER", "ASIAN/PAC.ISL": "ASIAN/PACIFIC ISLANDER",
+    "AMER IND": "AMERICAN INDIAN/ALASKAN NATIVE", "AMERICAN INDIAN/ALASKAN N": "AMERICAN INDIAN/ALASKAN NATIVE",
+    "MIDDLE EASTERN/SOUTHWEST": "MIDDLE EASTERN/SOUTHWEST ASIAN",
+}
+SUBJECT_RACE_LABELS = {"ASIAN": "ASIAN/PACIFIC ISLANDER", "AMER INDIAN": "AMERICAN INDIAN/ALASKAN NATIVE"}
+TITLE_BOROUGH_CODES = {
+    "PBBX": "Bronx", "PBSI": "Staten Island", "PBMN": "Manhattan", "PBMS": "Manhattan", "PBBN": "Brooklyn",
+    "PBBS": "Brooklyn", "PBQS": "Queens", "PBQN": "Queens",
+}
+WEAPON_LABELS = ["Displayed Weapon", "Impact Weapon", "Cutting Instrument", "Firearm"]
+
 
 def _q(v: str) -> str:
     return "'" + v.replace("'", "''") + "'"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; a cluster launcher may override any of them.
 RECOMMENDED_CONF = {
@@ -43,3 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` inside the shared folder."""
     return f"{shared_dir(spark)}/precinctflow/{job}/{uuid.uuid4().hex}"
+
+
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """`df` written to a fresh folder and read back, so that later steps neither compute it again nor see it change."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
