@@ -38,7 +38,7 @@ LONG_BLANK = 1000
 BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANK)
 #: A cut follows a byte at which this many bits of the rolling hash are zero: one in 1,024.
 CUT_BITS = 10
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 16 << 20
 GEAR = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
 
 
