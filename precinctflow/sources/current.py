@@ -52,15 +52,18 @@ def current_state(spark: SparkSession, root: str, name: str) -> State | None:
     return State(last["n_splits"], {part["split"]: part["path"] for part in last["splits"]}, frozenset(last["syncs"]))
 
 
-def newest_copy(rows: DataFrame, key: str) -> Column:
-    """All columns of a record's latest row but its key and history; the last tie goes by a hash of the row."""
-    columns = [F.col(f"`{c}`") for c in rows.columns if c not in (key, LANDED)]
-    return F.max_by(F.struct(*columns), F.struct("_extracted_at", "_raw_id", F.xxhash64(*columns))).alias("copy")
-
+def newest_per_record(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """One row per record of landed or current rows: the latest copy whole, ties to the greater _raw_id, then to a hash of the row.
 
-def newest_per_record(rows: DataFrame, key: str) -> DataFrame:
-    """One row per record of landed or current rows: the latest copy whole, ties to the greater _raw_id."""
-    best = rows.groupBy(key).agg(newest_copy(rows, key), F.flatten(F.collect_list(LANDED)).alias("landed"))
+    `counts` (key, history) has what newly landed; such rows themselves have no history.
+    Both are reduced in one step, so the wide rows are shuffled once.
+    """
+    columns = [F.col(f"`{c}`") for c in rows.columns if c not in (key, LANDED)]
+    age = ["_extracted_at", "_raw_id"]
+    rest = [F.col(f"`{c}`") for c in rows.columns if c not in (key, LANDED, *age)]
+    copies = rows.select(key, LANDED, F.struct(*age, F.xxhash64(*columns).alias("_hash"), *rest).alias("copy"))
+    both = copies.unionByName(counts, allowMissingColumns=True)
+    best = both.groupBy(key).agg(F.max("copy").alias("copy"), F.flatten(F.collect_list(LANDED)).alias("landed"))
 
     def of_sync(sync: Column) -> Column:
         same = F.filter("landed", lambda part: part["sync"].eqNullSafe(sync))
@@ -74,25 +77,25 @@ def newest_per_record(rows: DataFrame, key: str) -> DataFrame:
 def merge_syncs(landed: DataFrame, root: str, name: str, key: str, n_splits: int = SPLITS) -> list[int]:
     """Merge whole syncs of landed rows into the current table `name`; returns the splits that were rewritten.
 
-    Rows of one record are first reduced within each sync, so a record landed
-    any number of times makes no task large.
+    Rows of one record are reduced before they are shuffled, and counted by
+    sync, so a record landed any number of times makes no task large.
     """
     spark = landed.sparkSession
     state = current_state(spark, root, name) or State(n_splits)
-    per_sync = landed.groupBy(key, sync_id().alias("sync")).agg(newest_copy(landed, key), F.count("*").alias("rows"))
-    arrived = per_sync.select(key, "copy.*", F.array(F.struct("sync", "rows")).alias(LANDED))
+    per_sync = landed.groupBy(key, sync_id().alias("sync")).agg(F.count("*").alias("rows"))
+    counts = per_sync.select(key, F.array(F.struct("sync", "rows")).alias(LANDED))
     split = F.pmod(F.xxhash64(key), F.lit(state.n_splits)).cast("int")
     present = landed.select(split, sync_id()).distinct().collect()
     touched, syncs = sorted({row[0] for row in present}), {row[1] for row in present}
     if not touched:
         return []
-    rows = arrived.select([F.col(f"`{c}`") for c in [*landed.columns, LANDED]])
+    rows = landed.withColumn(LANDED, F.lit(None).cast(counts.schema[LANDED].dataType))
     known = [state.splits[number] for number in touched if number in state.splits]
     if known:
         rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*known))
     version = new_version()
     folder = f"{root}/current/{name}/{version}"
-    newest_per_record(rows, key).withColumn("split", split).repartition("split").write.partitionBy("split").parquet(folder)
+    newest_per_record(rows, counts, key).withColumn("split", split).repartition("split").write.partitionBy("split").parquet(folder)
     splits = state.splits | {number: f"{folder}/split={number}" for number in touched}
     row = (version, state.n_splits, list(splits.items()), list(state.syncs | syncs))
     spark.createDataFrame([row], STATE).coalesce(1).write.mode("append").json(f"{root}/current/{name}/_commits")

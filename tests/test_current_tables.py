@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from precinctflow import jobs
 from precinctflow.schemas import FORCE_INCIDENTS, STOPS
 from precinctflow.session import run_folder
-from precinctflow.sources.current import current_state, merge_syncs, read_current, versions
+from precinctflow.sources.current import LANDED, current_state, merge_syncs, newest_per_record, read_current, versions
 from tests.compare import data_dir, rows_of, spark_rows
 
 SCHEMA = "id string, note string, _raw_id string, _extracted_at timestamp_ntz, _meta string"
@@ -50,6 +50,18 @@ def test_any_order_and_repeated_syncs_give_the_same_table(spark):
         assert contents(spark, root) == expected, order
 
 
+def test_wide_rows_are_reduced_in_one_step(spark):
+    """Only keys and counts are grouped by sync; the rows themselves are shuffled once to be reduced."""
+    frame = spark.createDataFrame(SYNCS[0], SCHEMA)
+    history = F.array(F.struct(F.lit(1).cast("long").alias("sync"), F.lit(1).cast("long").alias("rows"))).alias(LANDED)
+    counts = frame.select("id", history).distinct()
+    rows = frame.withColumn(LANDED, F.lit(None).cast(counts.schema[LANDED].dataType))
+    plan = newest_per_record(rows, counts, "id")._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange" in line and "hashpartitioning" in line for line in plan.splitlines()) == 2  # the other is that of distinct counts
+    found = {r["id"]: (r["note"], r[LANDED][0]["rows"]) for r in newest_per_record(rows, counts, "id").collect()}
+    assert found == {"a": ("first", 1), "b": ("old", 1)}
+
+
 def test_only_touched_splits_are_rewritten(spark):
     root = run_folder(spark, "test-current")
     merge_syncs(spark.createDataFrame([row(f"k{i}", "x", f"r{i}", 1, 1) for i in range(100)], SCHEMA), root, "t", "id", 8)
