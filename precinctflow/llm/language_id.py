@@ -132,7 +132,10 @@ def identify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
 
 
 def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column | str], Column]:
-    """A column function giving struct<lang, score> for a text column."""
+    """A column function giving struct<lang, score> for a text column.
+
+    It counts as nondeterministic, or a filter on its result would make Spark run it a second time for the rows that pass.
+    """
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang: string, score: double>")
@@ -144,7 +147,7 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column |
             scores += found[1]
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return detect
+    return detect.asNondeterministic()
 
 
 def train_on_documents(docs: DataFrame) -> LanguageModel:
