@@ -68,6 +68,15 @@ def test_group_of_copies_is_spread_over_buckets(spark):
     assert used > 1
 
 
+def test_many_pairs_of_small_keys_are_spread_over_tasks(spark):
+    # No key has more pairs than one task should produce, but all together have twenty times as many.
+    left = spark.range(400).coalesce(1).select((F.col("id") % 20).alias("k"), "id")
+    right = spark.range(1000).coalesce(1).select((F.col("id") % 20).alias("k2"), F.col("id").alias("w"))
+    out = skew_join(left, right, "k", "k2", pairs_per_task=1000)
+    per_task = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20 * 20 * 50 and max(per_task) <= 5000
+
+
 def test_skew_join_small_case_and_cardinality(spark):
     left = spark.createDataFrame([("x", 1), ("x", 2), (None, 3)], "k string, a int")
     right = spark.createDataFrame([("x", 1), ("x", 2), ("x", 3), (None, 4)], "k2 string, b int")
