@@ -77,6 +77,40 @@ def test_many_pairs_of_small_keys_are_spread_over_tasks(spark):
     assert sum(per_task) == 20 * 20 * 50 and max(per_task) <= 5000
 
 
+def wide_rows(spark, rows, key, columns):
+    """`rows` of (key, number) with as many further columns, so that copying a row costs more than finding it."""
+    df = spark.createDataFrame(rows, f"{key} string, {key}_v int")
+    return df.select("*", *[F.concat(F.lit(f"{i} "), f"{key}_v").alias(f"{key}_{i}") for i in range(columns)])
+
+
+def nodes_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("keys, loops", [(3, True), (60, False)])
+def test_wide_rows_are_paired_whole_or_from_lists(spark, keys, loops):
+    rng = random.Random(5)
+    # Repeated rows, keys of one side only and NULL keys; with few keys many comparisons give a pair.
+    left = [(rng.choice([*map(str, range(keys)), "left", None]), i % 9) for i in range(150)] + [("1", 1)] * 40
+    right = [(rng.choice([*map(str, range(keys)), "right", None]), i % 7) for i in range(170)] + [("1", 2)] * 5
+    ldf, rdf = wide_rows(spark, left, "a", 20), wide_rows(spark, right, "b", 20)
+    out = skew_join(ldf, rdf, "a", "b", pairs_per_task=50)
+    assert out.columns == ldf.columns + rdf.columns
+    # Pairs are neither packed nor unpacked one by one.
+    plan = nodes_of(out)
+    assert ("CartesianProduct" in plan) == loops and ("inline(" in plan) != loops
+    got = sorted((r["a"], r["a_v"], r["b"], r["b_v"]) for r in out.collect())
+    assert got == brute_join(left, right, 0, 0)
+    assert out.where("a_19 != concat('19 ', a_v) or b_19 != concat('19 ', b_v)").count() == 0
+
+
+def test_lists_of_wide_rows_stay_short(spark):
+    left = spark.range(3).select(F.lit("hot").alias("k"))
+    right = spark.range(900).select(F.lit("hot").alias("k2"))
+    plan = split_plan(left, right, "k", "k2", pairs_per_task=1_000_000, most_right_rows=100).first()
+    assert plan._left_splits == 1 and plan._right_splits == 9
+
+
 def test_skew_join_small_case_and_cardinality(spark):
     left = spark.createDataFrame([("x", 1), ("x", 2), (None, 3)], "k string, a int")
     right = spark.createDataFrame([("x", 1), ("x", 2), ("x", 3), (None, 4)], "k2 string, b int")
