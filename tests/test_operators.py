@@ -104,6 +104,19 @@ def test_wide_rows_are_paired_whole_or_from_lists(spark, keys, loops):
     assert out.where("a_19 != concat('19 ', a_v) or b_19 != concat('19 ', b_v)").count() == 0
 
 
+def test_many_pairs_of_wide_rows_are_paired_whole_within_groups_of_keys(spark):
+    rng = random.Random(6)
+    left = [(rng.choice([*map(str, range(30)), "left", None]), i % 9) for i in range(200)] + [("1", 1)] * 20
+    right = [(rng.choice([*map(str, range(30)), "right", None]), i % 7) for i in range(200)] + [("1", 2)] * 5
+    ldf, rdf = wide_rows(spark, left, "a", 20), wide_rows(spark, right, "b", 20)
+    out = skew_join(ldf, rdf, "a", "b", pairs_per_task=5)
+    assert out.columns == ldf.columns + rdf.columns
+    # Of all comparisons fewer than one in twenty would give a pair, but most do within a group.
+    assert "CartesianProduct" in nodes_of(out)
+    got = sorted((r["a"], r["a_v"], r["b"], r["b_v"]) for r in out.collect())
+    assert got == brute_join(left, right, 0, 0)
+
+
 def test_lists_of_wide_rows_stay_short(spark):
     left = spark.range(3).select(F.lit("hot").alias("k"))
     right = spark.range(900).select(F.lit("hot").alias("k2"))
